@@ -9,7 +9,7 @@ from ..functions.labels import absolute_date, experience_label, salary_label, sl
 from ..functions.text import strip_ws
 from ..schemas import POSTING_FIELDS
 from .dedupe import dedupe_by_id, dedupe_postings
-from .pages import embedded_json, fetches_of, last_path_segment
+from .pages import embedded_json, fetches_of, last_path_segment, next_data
 
 JOB_BASE_URL = "https://gl.jobs.test/id/opportunities/jobs/"
 
@@ -33,7 +33,8 @@ def hierarchy_location(loc: Column) -> Column:
     dropped; joined by ', '."""
     parents = F.filter(loc["parents"], lambda p: p["level"].try_cast("double").isin(2.0, 3.0))
     names = F.concat(F.array(loc["formattedName"]),
-                     F.transform(parents, lambda p: p["formattedName"]))
+                     F.coalesce(F.transform(parents, lambda p: p["formattedName"]),
+                                F.array().cast("array<string>")))
     kept = F.array_distinct(F.filter(names, lambda n: n.isNotNull() & (n != "")))
     return F.coalesce(F.array_join(kept, ", "), F.lit(""))
 
@@ -131,41 +132,47 @@ def responsibilities(fetches: DataFrame) -> DataFrame:
     missing or invalid description gives ''.
     """
     details = fetches.filter((F.col("source") == "glints") & (F.col("kind") == "detail"))
-    details = details.select("fetch_seq", "url", "status", "body",
-                             last_path_segment(F.col("url")).alias("job_id"))
-    payloads = embedded_json(details, keep=["job_id"]).filter(F.col("origin") == "next_data")
-    cache = F.from_json("payload", "struct<props:struct<apolloCache:map<string,string>>>")
+    details = details.select("fetch_seq", F.coalesce(last_path_segment(F.col("url")),
+                                                     F.lit("")).alias("job_id"),
+                             next_data(F.col("body")).alias("_payload"))
+    cache = F.from_json("_payload", "struct<props:struct<apolloCache:map<string,string>>>")
     job = F.try_element_at(cache["props"]["apolloCache"], F.concat(F.lit("Job:"), F.col("job_id")))
     desc = F.from_json(job, "struct<descriptionJsonString:string>")["descriptionJsonString"]
     blocks = F.from_json(desc, DESCRIPTION_SCHEMA)["blocks"]
     texts = F.transform(blocks, lambda b: b["text"])
-    parsed = payloads.select("fetch_seq", F.coalesce(section_items(texts), F.lit("")).alias("_r"))
-    return (details.join(parsed, "fetch_seq", "left")
-            .select("fetch_seq", F.coalesce(F.col("job_id"), F.lit("")).alias("job_id"),
-                    F.coalesce(F.col("_r"), F.lit("")).alias("job_responsibilities")))
+    return details.select("fetch_seq", "job_id",
+                          F.coalesce(section_items(texts), F.lit("")).alias("job_responsibilities"))
 
 
-def attach_responsibilities(items: DataFrame, fetches: DataFrame) -> DataFrame:
+def ok_details(fetches: DataFrame) -> DataFrame:
+    """Glints detail fetches below status 400."""
+    return fetches.filter((F.col("source") == "glints") & (F.col("kind") == "detail")
+                          & (F.col("status") < 400))
+
+
+def attach_responsibilities(items: DataFrame, resp: DataFrame) -> DataFrame:
     """Left join listing items to detail-page responsibilities on job_id.
 
-    Detail pages are first reduced to the lowest fetch_seq per job id among
-    those below status 400, so a page landed twice cannot multiply rows.
+    ``resp`` holds the responsibilities of detail pages below status 400;
+    they are first reduced to the lowest fetch_seq per job id, so a page
+    landed twice cannot multiply rows. Items without one keep ''.
     """
-    ok = fetches.filter((F.col("source") == "glints") & (F.col("kind") == "detail")
-                        & (F.col("status") < 400))
-    resp = responsibilities(ok)
     first = resp.groupBy("job_id").agg(F.min(F.struct("fetch_seq", "job_responsibilities"))
                                        .alias("_f"))
     first = first.select("job_id", F.col("_f.job_responsibilities").alias("_resp"))
-    return (items.join(first, "job_id", "left")
+    return (items.drop("job_responsibilities").join(first, "job_id", "left")
             .withColumn("job_responsibilities", F.coalesce(F.col("_resp"), F.lit("")))
             .drop("_resp"))
 
 
-def glints_postings(fetches: DataFrame) -> DataFrame:
-    """Glints listing items, first per job id, with detail responsibilities,
-    then first per posting key, in (fetch_seq, position) order."""
-    items = dedupe_by_id(listing_items(fetches))
-    with_resp = attach_responsibilities(items, fetches)
+def postings_from(items: DataFrame, resp: DataFrame) -> DataFrame:
+    """Listing items, first per job id, with responsibilities attached, then
+    first per posting key, in (fetch_seq, position) order."""
+    with_resp = attach_responsibilities(dedupe_by_id(items), resp)
     kept = dedupe_postings(with_resp, order=("fetch_seq", "position"))
     return kept.select("fetch_seq", "position", *POSTING_FIELDS)
+
+
+def glints_postings(fetches: DataFrame) -> DataFrame:
+    """Glints postings of landed listing and detail pages."""
+    return postings_from(listing_items(fetches), responsibilities(ok_details(fetches)))

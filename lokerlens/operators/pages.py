@@ -63,6 +63,16 @@ def embedded_json(fetches: DataFrame, keep: list[str] | None = None) -> DataFram
                     F.col("_p.origin").alias("origin"), *keep))
 
 
+def next_data(body) -> Column:
+    """The page's first __NEXT_DATA__ script content if it is a JSON object,
+    else null; a per-row expression, so no explode or join is needed."""
+    attrs = F.regexp_extract_all(body, F.lit(SCRIPT_ELEMENT), 1)
+    texts = F.regexp_extract_all(body, F.lit(SCRIPT_ELEMENT), 2)
+    i = F.array_position(F.transform(attrs, lambda a: a.rlike(NEXT_DATA_ATTR)), F.lit(True))
+    text = strip_ws(F.try_element_at(texts, i.cast("int")))
+    return F.when((i > 0) & (json_kind(text) == "OBJECT"), text)
+
+
 def fetches_of(fetches: DataFrame, source: str, kind: str | None = None,
                ok_only: bool = True) -> DataFrame:
     """Fetches of one source (and kind), optionally only those below 400."""

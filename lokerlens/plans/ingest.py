@@ -62,8 +62,9 @@ def dedupe_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_responsibilities(spark: SparkSession, folder: str) -> DataFrame:
     fetches = _fetches(spark, folder)
-    items = G.listing_items(fetches).drop("job_responsibilities")
-    return G.attach_responsibilities(items, fetches).select(
+    items = G.listing_items(fetches)
+    resp = G.responsibilities(G.ok_details(fetches))
+    return G.attach_responsibilities(items, resp).select(
         "fetch_seq", "position", "job_id", "job_responsibilities")
 
 

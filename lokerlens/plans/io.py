@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ..operators.clean import derive_fields, trim_and_null
 from ..operators.dedupe import dedupe_exact
-from ..schemas import CLEANED_COLUMNS, POSTING_FIELDS, POSTINGS_TABLES
+from ..schemas import CLEANED_COLUMNS, POSTING_FIELDS
 from ..session import output_dir
 from ..sources.files import (read_postings_csv, read_postings_json,
                              write_postings_csv, write_postings_json)
-from ..sources.tables import read_postings_table, union_sources, union_tagged
+from ..sources.tables import union_sources
 
 
 def postings_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,24 +83,3 @@ def stored_table(spark: SparkSession, store: str, include_raw: bool = False):
         *[f"{store}/cleaned/batch={b}" for b in sorted(done)])
     cols = ["source_table", "table_order", *CLEANED_COLUMNS]
     return df.select(*cols, "_raw_key") if include_raw else df.select(*cols)
-
-
-def split_halves(spark: SparkSession, folder: str):
-    """Stand-in batches: each postings table split at its median seq."""
-    lower, upper = [], []
-    for name in POSTINGS_TABLES:
-        df = read_postings_table(spark, folder, name)
-        cut = df.select(F.percentile("seq", 0.5)).scalar()
-        lower.append((name, df.filter(F.col("seq") <= cut)))
-        upper.append((name, df.filter(F.col("seq") > cut)))
-    return union_tagged(lower), union_tagged(upper)
-
-
-def postings_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Land the lower halves, then merge the upper halves; the merged table
-    equals cleaning all rows at once. Re-running is a no-op."""
-    store = store or f"{output_dir(spark)}/postings_upsert/{uuid.uuid4().hex}"
-    first, second = split_halves(spark, folder)
-    merge_batch(spark, first, "first-half", store)
-    merge_batch(spark, second, "second-half", store)
-    return stored_table(spark, store).select(*CLEANED_COLUMNS)

@@ -36,18 +36,20 @@ def build_session(master: str | None = None, app_name: str = "lokerlens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster (spark.checkpoint.dir)."""
+    """The shared checkpoint folder named by the cluster (spark.checkpoint.dir).
+
+    Where the session names none, a folder under the SQL warehouse
+    directory is used and set, so checkpoint() has a shared home.
+    """
     value = spark.sparkContext.getCheckpointDir()
+    if value:
+        return value
+    value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.conf.get("spark.checkpoint.dir", None)
-        if value:
-            spark.sparkContext.setCheckpointDir(value)
-            value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that cut lineage or keep "
-            "streaming state need a shared folder")
-    return value
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+        value = warehouse.rstrip("/") + "/_checkpoints"
+    spark.sparkContext.setCheckpointDir(value)
+    return spark.sparkContext.getCheckpointDir() or value
 
 
 def output_dir(spark: SparkSession) -> str:
