@@ -20,6 +20,7 @@ from urllib.parse import urljoin
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -170,8 +171,9 @@ def listing_cards(source: str, base_url: str) -> list[dict]:
     return out
 
 
-CARD_SCHEMA = ("array<struct<job_title:string,company_name:string,location:string,"
-               "date_raw:string,job_url:string>>")
+CARD_SCHEMA = T.ArrayType(T.StructType([
+    T.StructField(name, T.StringType())
+    for name in ["job_title", "company_name", "location", "date_raw", "job_url"]]))
 
 
 @F.pandas_udf(CARD_SCHEMA)
@@ -210,8 +212,11 @@ def detail_parts(source: str) -> dict:
             "criteria": criteria}
 
 
-DETAIL_SCHEMA = ("struct<desc_html:string,desc_text:string,"
-                 "criteria:array<struct<label:string,value:string>>>")
+DETAIL_SCHEMA = T.StructType([
+    T.StructField("desc_html", T.StringType()),
+    T.StructField("desc_text", T.StringType()),
+    T.StructField("criteria", T.ArrayType(T.StructType([
+        T.StructField("label", T.StringType()), T.StructField("value", T.StringType())])))])
 
 
 @F.pandas_udf(DETAIL_SCHEMA)
@@ -228,6 +233,6 @@ def fragment_text(fragment: str) -> str:
     return parse_tree(fragment).text()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fragment_text_udf(fragments: pd.Series) -> pd.Series:
     return fragments.map(lambda f: fragment_text(f) if isinstance(f, str) else "")
