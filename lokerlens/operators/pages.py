@@ -18,8 +18,9 @@ JSON_LD_ATTR = r"""type\s*=\s*["']application/ld\+json["']"""
 
 
 def json_kind(text: Column) -> Column:
-    """'OBJECT', 'ARRAY', another variant type name, or null if not JSON."""
-    return F.regexp_extract(F.schema_of_variant(F.try_parse_json(text)), r"^[A-Z]+", 0)
+    """'OBJECT', 'ARRAY', another variant type name, or '' if not JSON."""
+    kind = F.regexp_extract(F.schema_of_variant(F.try_parse_json(text)), r"^[A-Z]+", 0)
+    return F.coalesce(kind, F.lit(""))
 
 
 def _ld_payloads(text: Column) -> Column:
