@@ -191,3 +191,26 @@ def cross_platform_duplicates(cleaned: DataFrame, max_gap_days: int = 7) -> Data
         F.count_distinct("source_platform").alias("platforms"))
     return tagged.join(sizes, "cluster_id").select(
         "cluster_id", "source_platform", "seq", "cluster_size", "platforms")
+
+
+def salary_by_job_type(cleaned: DataFrame) -> DataFrame:
+    """Mean, exact median (whole rupiah, half to even) and count of salary
+    per standardised job type; null job types form their own group."""
+    s = F.col("salary_avg_numeric")
+    return (cleaned.filter(s.isNotNull()).groupBy("job_type")
+            .agg(F.avg(s).alias("_avg"), F.median(s).alias("_med"),
+                 F.count(F.lit(1)).alias("jumlah"))
+            .select("job_type", round_half_even(F.col("_avg")).alias("avg_salary"),
+                    round_half_even(F.col("_med")).alias("median_salary"), "jumlah")
+            .orderBy(F.col("jumlah").desc(), F.col("job_type").asc_nulls_first()))
+
+
+def postings_per_month(cleaned: DataFrame) -> DataFrame:
+    """Cleaned postings per month of a valid yyyy-MM-dd posted_date and
+    platform; rows without a valid date are left out."""
+    valid = (F.col("posted_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+             & F.try_to_date(F.col("posted_date"), "yyyy-MM-dd").isNotNull())
+    return (cleaned.filter(valid)
+            .groupBy(F.substring("posted_date", 1, 7).alias("month"), "source_platform")
+            .agg(F.count(F.lit(1)).alias("postings"))
+            .orderBy("month", "source_platform"))

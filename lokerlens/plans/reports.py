@@ -185,6 +185,14 @@ def company_posting_volume(spark: SparkSession, folder: str) -> DataFrame:
     return X.company_posting_volume(_cleaned(spark, folder))
 
 
+def salary_by_job_type(spark: SparkSession, folder: str) -> DataFrame:
+    return X.salary_by_job_type(_cleaned(spark, folder))
+
+
+def postings_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return X.postings_per_month(_cleaned(spark, folder))
+
+
 def cross_platform_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return X.cross_platform_duplicates(_cleaned(spark, folder))
 

@@ -1,0 +1,62 @@
+"""The ingest jobs equal a row-by-row Python version of the same rules on the
+whole sf0.01 and odd landing tables."""
+
+from __future__ import annotations
+
+import pytest
+
+import brute_force as B
+from lokerlens.operators import glints as G
+from lokerlens.operators import karir as K
+from lokerlens.operators import linkedin as L
+from lokerlens.sources.tables import read_fetches
+
+COLUMNS = ["fetch_seq", "position", *B.FIELDS]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, spark, data_root):
+    folder = data_root / request.param
+    if not folder.exists():
+        folder = data_root.parent / request.param
+    if not folder.exists():
+        pytest.skip(f"no {request.param} tables")
+    df = read_fetches(spark, str(folder))
+    return df, [r.asDict() for r in df.collect()]
+
+
+def as_set(rows, columns):
+    return sorted(tuple(r[c] for c in columns) for r in rows)
+
+
+def spark_set(df, columns):
+    return sorted(tuple(r[c] for c in columns) for r in df.collect())
+
+
+def test_glints_items(tables):
+    df, rows = tables
+    cols = COLUMNS + ["job_id", "job_url"]
+    assert spark_set(G.listing_items(df), cols) == as_set(B.glints_items(rows), cols)
+
+
+def test_glints_postings(tables):
+    df, rows = tables
+    assert spark_set(G.glints_postings(df), COLUMNS) == as_set(B.glints_postings(rows), COLUMNS)
+
+
+def test_karir_items(tables):
+    df, rows = tables
+    cols = COLUMNS + ["job_url", "min_experience"]
+    assert spark_set(K.api_postings(df), cols) == as_set(B.karir_api_rows(rows), cols)
+
+
+def test_karir_postings(tables):
+    df, rows = tables
+    assert spark_set(K.karir_postings(df), COLUMNS) == as_set(B.karir_postings(rows), COLUMNS)
+
+
+def test_linkedin_postings(tables):
+    df, rows = tables
+    for m in (8, 0):
+        got = spark_set(L.linkedin_postings(df, m), COLUMNS)
+        assert got == as_set(B.linkedin_postings(rows, m), COLUMNS)
