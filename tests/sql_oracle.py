@@ -1,4 +1,4 @@
-"""Runs the reference SQL files beside the operators in DuckDB."""
+"""Runs the DuckDB check SQL files kept beside the operators."""
 
 from __future__ import annotations
 
