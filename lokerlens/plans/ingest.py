@@ -19,6 +19,7 @@ from ..operators.dedupe import dedupe_by_id as dedupe_by_id_op
 from ..operators.pages import embedded_json as embedded_json_op
 from ..schemas import POSTING_FIELDS
 from ..session import output_dir
+from ..sources.sinks import write_parquet_tables
 from ..sources.tables import read_fetches
 from ..functions.markup import html_to_text as html_to_text_expr
 
@@ -102,8 +103,10 @@ def karir_api_ingest(spark: SparkSession, folder: str, out_path: str | None = No
     out_path = out_path or f"{output_dir(spark)}/karir_postings"
     fetches = _fetches(spark, folder)
     rejected = K.api_items(fetches).filter(F.col("reject_reason").isNotNull())
-    _write(rejected.select("fetch_seq", "url", "reject_reason"), f"{out_path}_rejected")
-    return _write(K.karir_postings(fetches), out_path)
+    stored = write_parquet_tables({
+        f"{out_path}_rejected": rejected.select("fetch_seq", "url", "reject_reason"),
+        out_path: K.karir_postings(fetches)})
+    return stored[out_path]
 
 
 def sitemap_urls(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:

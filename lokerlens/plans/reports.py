@@ -18,6 +18,7 @@ from ..operators.skills import skill_flags as skill_flags_op
 from ..operators.skills import skill_mentions as skill_mentions_op
 from ..operators.skills import token_frequency as token_frequency_op
 from ..session import output_dir
+from ..sources.sinks import write_parquet, write_parquet_tables
 from .cleaning import cleaned_postings, run_clean_postings
 
 
@@ -208,8 +209,7 @@ def _stored_cleaned(spark: SparkSession, folder: str, job: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return write_parquet(df, path)
 
 
 def salary_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,9 +217,11 @@ def salary_report(spark: SparkSession, folder: str) -> DataFrame:
     show the ten largest premiums; return the premium rows."""
     base = _job_dir(spark, "salary_report")
     cleaned = _stored_cleaned(spark, folder, "salary_report")
-    premium = _write(R.skill_premium(cleaned), f"{base}/salary_vs_skill")
-    _write(R.salary_by_experience(cleaned), f"{base}/salary_by_experience")
-    _write(R.salary_by_education(cleaned), f"{base}/salary_by_education")
+    stored = write_parquet_tables({
+        f"{base}/salary_vs_skill": R.skill_premium(cleaned),
+        f"{base}/salary_by_experience": R.salary_by_experience(cleaned),
+        f"{base}/salary_by_education": R.salary_by_education(cleaned)})
+    premium = stored[f"{base}/salary_vs_skill"]
     R.top_premiums(premium).show(truncate=False)
     return premium
 
@@ -230,9 +232,11 @@ def skill_category_report(spark: SparkSession, folder: str) -> DataFrame:
     base = _job_dir(spark, "skill_category_report")
     cleaned = _stored_cleaned(spark, folder, "skill_category_report")
     mentions = _write(skill_mentions_op(cleaned), f"{base}/skill_mentions")
-    _write(R.skill_vs_experience(mentions), f"{base}/skill_vs_experience")
-    _write(R.skill_vs_education(mentions), f"{base}/skill_vs_education")
-    ratio = _write(R.hard_soft_ratio(mentions), f"{base}/hardsoft_ratio_by_experience")
+    stored = write_parquet_tables({
+        f"{base}/skill_vs_experience": R.skill_vs_experience(mentions),
+        f"{base}/skill_vs_education": R.skill_vs_education(mentions),
+        f"{base}/hardsoft_ratio_by_experience": R.hard_soft_ratio(mentions)})
+    ratio = stored[f"{base}/hardsoft_ratio_by_experience"]
     R.top_skills_by_experience(mentions).show(40, truncate=False)
     R.top_skills_by_education(mentions).show(40, truncate=False)
     return ratio
@@ -243,10 +247,11 @@ def geographic_report(spark: SparkSession, folder: str) -> DataFrame:
     postings per city."""
     base = _job_dir(spark, "geographic_report")
     cleaned = _stored_cleaned(spark, folder, "geographic_report")
-    per_city = _write(R.jobs_per_city(cleaned), f"{base}/jobs_per_city")
-    _write(R.top_skills_by_city(cleaned), f"{base}/skill_by_city")
-    _write(R.salary_by_city(cleaned), f"{base}/salary_by_city")
-    return per_city
+    stored = write_parquet_tables({
+        f"{base}/jobs_per_city": R.jobs_per_city(cleaned),
+        f"{base}/skill_by_city": R.top_skills_by_city(cleaned),
+        f"{base}/salary_by_city": R.salary_by_city(cleaned)})
+    return stored[f"{base}/jobs_per_city"]
 
 
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,8 +308,6 @@ def dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_index(spark: SparkSession, base: str, tables: dict) -> DataFrame:
-    rows = []
-    for name, df in tables.items():
-        stored = _write(df, f"{base}/{name}")
-        rows.append((name, f"{base}/{name}", stored.count()))
+    stored = write_parquet_tables({f"{base}/{name}": df for name, df in tables.items()})
+    rows = [(name, f"{base}/{name}", stored[f"{base}/{name}"].count()) for name in tables]
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
