@@ -60,3 +60,59 @@ def test_linkedin_postings(tables):
     for m in (8, 0):
         got = spark_set(L.linkedin_postings(df, m), COLUMNS)
         assert got == as_set(B.linkedin_postings(rows, m), COLUMNS)
+
+
+def test_sitemap_urls(tables):
+    df, rows = tables
+    got = sorted(tuple(r) for r in K.sitemap_urls(df).collect())
+    assert got == sorted(B.sitemap_urls(rows))
+    got3 = sorted(tuple(r) for r in K.sitemap_urls(df, target=3).collect())
+    assert got3 == sorted(B.sitemap_urls(rows, target=3))
+
+
+def test_api_items(tables):
+    df, rows = tables
+    got = [(r.fetch_seq, r.position, None if r.item is None else
+            B.json.dumps(B.json.loads(r.item), sort_keys=True), r.reject_reason)
+           for r in K.api_items(df).collect()]
+    assert sorted(got, key=repr) == sorted(B.api_items(rows), key=repr)
+
+
+def test_embedded_json(tables):
+    from lokerlens.operators.pages import embedded_json
+    df, rows = tables
+    got = sorted((r.fetch_seq, r.payload_index, B.json.dumps(B.json.loads(r.payload), sort_keys=True))
+                 for r in embedded_json(df).collect())
+    want = sorted((f["fetch_seq"], i, B.json.dumps(p, sort_keys=True)) for f in rows
+                  for i, (_, p) in enumerate(B.embedded_payloads(f["body"])))
+    assert got == want
+
+
+def test_linkedin_details(tables):
+    df, rows = tables
+    cols = ["fetch_seq", "url", "job_type", "experience_level", "education_req", "salary_range",
+            "job_requirements", "job_responsibilities", "company_name", "posted_date"]
+    assert sorted(tuple(r[c] for c in cols) for r in L.details(df).collect()) == \
+        sorted(B.linkedin_details(rows))
+
+
+def test_jsonld_postings(tables):
+    df, rows = tables
+    got = sorted(tuple(r) for r in L.jsonld_postings(df).collect())
+    assert got == sorted(B.jsonld_postings(rows))
+
+
+def test_html_to_text_and_bullets(tables, spark):
+    from pyspark.sql import functions as F
+    from lokerlens.functions.markup import html_to_text, with_bullets
+    df, rows = tables
+    details = df.filter((F.col("source") == "karir") & (F.col("kind") == "detail"))
+    got = sorted((r.fetch_seq, r.text) for r in
+                 details.select("fetch_seq", html_to_text(F.col("body")).alias("text")).collect())
+    want = sorted((f["fetch_seq"], B.html_text(f["body"] or "")) for f in rows
+                  if f["source"] == "karir" and f["kind"] == "detail")
+    assert got == want
+    got_b = sorted((r.fetch_seq, r.b) for r in with_bullets(details, "body", "b").collect())
+    want_b = sorted((f["fetch_seq"], B.bullets(f["body"] or "")) for f in rows
+                    if f["source"] == "karir" and f["kind"] == "detail")
+    assert got_b == want_b
