@@ -8,7 +8,6 @@ building blocks of the cleaning job, exposed one by one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.markup import with_bullets
 from ..operators import clean as C
