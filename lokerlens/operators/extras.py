@@ -165,7 +165,9 @@ def cross_platform_duplicates(cleaned: DataFrame, max_gap_days: int = 7) -> Data
     with no gap above the limit, so it is found on the block's distinct
     dates (bounded by the calendar, however many rows share them) and then
     joined back, without comparing pairs of postings. Rows without a valid
-    date form clusters per block of their own.
+    date form clusters per block of their own. One row per cleaned posting:
+    its cluster, the cluster's size and number of boards, and whether it
+    spans more than one board.
     """
     base = cleaned.select(
         "source_platform", "seq",
@@ -190,7 +192,8 @@ def cross_platform_duplicates(cleaned: DataFrame, max_gap_days: int = 7) -> Data
         F.count(F.lit(1)).alias("cluster_size"),
         F.count_distinct("source_platform").alias("platforms"))
     return tagged.join(sizes, "cluster_id").select(
-        "cluster_id", "source_platform", "seq", "cluster_size", "platforms")
+        "cluster_id", "source_platform", "seq", "cluster_size", "platforms",
+        (F.col("platforms") > 1).alias("cross_board"))
 
 
 def salary_by_job_type(cleaned: DataFrame) -> DataFrame:

@@ -62,3 +62,23 @@ def test_distinct_companies_within_error(cleaned):
     assert set(got) == set(exact)
     for platform, names in exact.items():
         assert abs(got[platform] - len(names)) <= 0.1 * len(names)
+
+
+def test_cross_platform_clusters_are_transitive(spark):
+    from lokerlens.schemas import POSTINGS_SCHEMA
+    from lokerlens.sources.tables import union_tagged
+    # Made-up postings: a-b are 5 days apart and b-c 6 days, so a, b, c form
+    # one chain across three boards; d is 30 days later and stands alone.
+    def row(seq, title, company, date, platform):
+        return (seq, title, company, "Jakarta Selatan", None, None, None, None, None, None, date, platform)
+    g = [row(1, "Data Analyst", "PT Maju", "2025-01-01", "Glints"),
+         row(2, "Data Analyst", "PT Maju", "2025-02-10", "Glints")]
+    li = [row(1, "data analyst ", "PT MAJU Tbk", "2025-01-06", "LinkedIn")]
+    k = [row(1, "Data-Analyst", "CV Maju", "2025-01-12", "Karir.com")]
+    df = union_tagged([("glints_postings", spark.createDataFrame(g, POSTINGS_SCHEMA)),
+                       ("linkedin_postings", spark.createDataFrame(li, POSTINGS_SCHEMA)),
+                       ("karir_postings", spark.createDataFrame(k, POSTINGS_SCHEMA))])
+    got = {(r.source_platform, r.seq): r for r in extras.cross_platform_duplicates(clean(df)).collect()}
+    chain = {got[("Glints", 1)].cluster_id, got[("LinkedIn", 1)].cluster_id, got[("Karir.com", 1)].cluster_id}
+    assert len(chain) == 1 and got[("Glints", 1)].cluster_size == 3 and got[("Glints", 1)].cross_board
+    assert got[("Glints", 2)].cluster_id not in chain and not got[("Glints", 2)].cross_board
