@@ -38,10 +38,12 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 # Shared steps -------------------------------------------------------------------
 
 def embedded_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Embedded JSON payloads of every landed page, in page order."""
     return embedded_json_op(_fetches(spark, folder)).select("fetch_seq", "payload_index", "payload")
 
 
 def html_to_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Karir.com posting pages as plain text with line breaks kept."""
     f = _fetches(spark, folder).filter((F.col("source") == "karir") & (F.col("kind") == "detail"))
     return f.select("fetch_seq", html_to_text_expr(F.col("body")).alias("text"))
 
@@ -49,19 +51,23 @@ def html_to_text(spark: SparkSession, folder: str) -> DataFrame:
 # Glints -----------------------------------------------------------------------------
 
 def glints_listing_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One posting row per job listed on Glints listing pages."""
     return G.listing_items(_fetches(spark, folder))
 
 
 def glints_responsibilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Responsibilities section of each Glints detail page."""
     return G.responsibilities(_fetches(spark, folder))
 
 
 def dedupe_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """First Glints listing item per job id across listing pages."""
     items = G.listing_items(_fetches(spark, folder))
     return dedupe_by_id_op(items).select("job_id", "fetch_seq", "position")
 
 
 def attach_responsibilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Glints listing item with its detail page's responsibilities."""
     fetches = _fetches(spark, folder)
     items = G.listing_items(fetches)
     resp = G.responsibilities(G.ok_details(fetches))
@@ -70,6 +76,7 @@ def attach_responsibilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def experience_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Experience label of each Glints listing item."""
     return G.listing_items(_fetches(spark, folder)).select("fetch_seq", "position",
                                                             "experience_level")
 
@@ -83,16 +90,19 @@ def glints_ingest(spark: SparkSession, folder: str, out_path: str | None = None)
 # Karir.com ---------------------------------------------------------------------------
 
 def api_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Karir.com API items of accepted responses, and rejected responses with a reason."""
     return K.api_items(_fetches(spark, folder)).select("fetch_seq", "position", "item",
                                                        "reject_reason")
 
 
 def karir_item_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Karir.com API items mapped to postings by key alias."""
     return K.api_postings(_fetches(spark, folder)).select(
         "fetch_seq", "position", *POSTING_FIELDS, "job_url")
 
 
 def min_experience(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum experience resolved for each Karir.com API item."""
     return K.api_postings(_fetches(spark, folder)).select("fetch_seq", "position",
                                                           "min_experience")
 
@@ -110,10 +120,12 @@ def karir_api_ingest(spark: SparkSession, folder: str, out_path: str | None = No
 
 
 def sitemap_urls(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
+    """Distinct canonical posting URLs of Karir.com sitemaps, first-seen order."""
     return K.sitemap_urls(_fetches(spark, folder), target)
 
 
 def json_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every JSON object nested in Karir.com posting pages, in pre-order."""
     return K.json_objects(_fetches(spark, folder))
 
 
@@ -131,39 +143,47 @@ def karir_site_ingest(spark: SparkSession, folder: str, keyword: str = "",
 # LinkedIn ----------------------------------------------------------------------------
 
 def linkedin_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per LinkedIn search-result card."""
     return L.cards(_fetches(spark, folder)).drop("fetched_on")
 
 
 def jsonld_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """First JobPosting JSON-LD payload of each LinkedIn detail page."""
     return L.jsonld_postings(_fetches(spark, folder))
 
 
 def linkedin_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting attributes read from LinkedIn detail pages."""
     return L.details(_fetches(spark, folder))
 
 
 def split_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Requirement and responsibility lists split from LinkedIn descriptions."""
     return L.details(_fetches(spark, folder)).select("fetch_seq", "job_requirements",
                                                      "job_responsibilities")
 
 
 def merge_card_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """LinkedIn cards with their detail-page fields overlaid."""
     fetches = _fetches(spark, folder)
     return L.merge_card_detail(L.cards(fetches), L.details(fetches))
 
 
 def relative_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting dates of LinkedIn cards counted back from the fetch day."""
     c = L.cards(_fetches(spark, folder))
     return c.select("fetch_seq", "position",
                     relative_date_expr(F.col("date_raw"), F.col("fetched_on")).alias("posted_date"))
 
 
 def infer_education(spark: SparkSession, folder: str) -> DataFrame:
+    """Education levels mentioned in each LinkedIn description."""
     d = L.descriptions(_fetches(spark, folder))
     return d.select("fetch_seq", infer_education_expr(F.col("desc_text")).alias("education_req"))
 
 
 def infer_salary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rupiah amounts found in each LinkedIn description."""
     d = L.descriptions(_fetches(spark, folder))
     return d.select("fetch_seq", infer_salary_expr(F.col("desc_text")).alias("salary_range"))
 
@@ -191,17 +211,21 @@ def _item_field(spark: SparkSession, folder: str, field: str, kinds=("glints", "
     return out
 
 def normalize_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Location of Glints (hierarchy) and Karir.com (free text) items."""
     return _item_field(spark, folder, "location")
 
 
 def salary_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary label of Glints and Karir.com items."""
     return _item_field(spark, folder, "salary_range")
 
 
 def absolute_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting date of Glints and Karir.com items, as written."""
     return _item_field(spark, folder, "posted_date")
 
 
 def posting_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Absolute posting URL of Glints and Karir.com items."""
     return _item_field(spark, folder, "job_url")
 

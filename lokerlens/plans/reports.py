@@ -27,174 +27,216 @@ def _cleaned(spark, folder):
 
 
 def salaried(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned postings that have a salary, with the salary in millions."""
     return R.salaried(_cleaned(spark, folder))
 
 
 def posting_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The six columns of every cleaned posting that a dashboard reader sees."""
     return R.posting_preview(_cleaned(spark, folder))
 
 
 def city_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cleaned posting's city from the analysis gazetteer (bare 'Jakarta' is 'Lainnya')."""
     c = _cleaned(spark, folder)
     return c.select("source_platform", "seq", "location",
                     city_analysis_expr("location").alias("city"))
 
 
 def city_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cleaned posting's city from the smaller dashboard gazetteer."""
     c = _cleaned(spark, folder)
     return c.select("source_platform", "seq", "location",
                     city_dashboard_expr("location").alias("city"))
 
 
 def skill_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary-dictionary family flags of each cleaned posting, one row per family."""
     return skill_flags_op(_cleaned(spark, folder))
 
 
 def skill_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per cleaned posting and distinct lexicon skill in its requirements."""
     return skill_mentions_op(_cleaned(spark, folder))
 
 
 def token_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token occurrence in the cleaned requirements, counted."""
     return token_frequency_op(_cleaned(spark, folder))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per column, row count and duplicate rows of the cleaned table."""
     return R.column_profile(_cleaned(spark, folder))
 
 
 def value_counts(spark: SparkSession, folder: str, c: str = "education_req") -> DataFrame:
+    """Frequency of each value of one cleaned column (education_req by default)."""
     return R.value_counts(_cleaned(spark, folder), c)
 
 
 def jobs_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned postings per analysis city."""
     return R.jobs_per_city(_cleaned(spark, folder))
 
 
 def category_share(spark: SparkSession, folder: str, c: str = "experience_group") -> DataFrame:
+    """Count and share of each experience group (or dashboard city)."""
     return R.category_share(_cleaned(spark, folder), c)
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures: postings, companies, mean salary in millions, platforms."""
     return R.overview_kpis(_cleaned(spark, folder))
 
 
 def skill_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned postings asking for each of the sixteen dashboard families."""
     return R.skill_demand(_cleaned(spark, folder))
 
 
 def salary_by_experience(spark: SparkSession, folder: str, millions: bool = False) -> DataFrame:
+    """Mean, exact median and count of salary per experience group."""
     return R.salary_by_experience(_cleaned(spark, folder), millions)
 
 
 def salary_by_education(spark: SparkSession, folder: str, millions: bool = False) -> DataFrame:
+    """Mean, exact median and count of salary per education level."""
     return R.salary_by_education(_cleaned(spark, folder), millions)
 
 
 def salary_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, exact median and count of salary per analysis city."""
     return R.salary_by_city(_cleaned(spark, folder))
 
 
 def skill_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean salary with and without each salary family, and the difference."""
     return R.skill_premium(_cleaned(spark, folder))
 
 
 def salary_by_skill(spark: SparkSession, folder: str, min_count: int = 3) -> DataFrame:
+    """Mean salary in millions per chart family with enough salaried postings."""
     return R.salary_by_skill(_cleaned(spark, folder), min_count=min_count)
 
 
 def salary_by_skill_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean salary in millions per dashboard family with a salaried posting."""
     return R.salary_by_skill_dashboard(_cleaned(spark, folder))
 
 
 def skill_vs_experience(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill mentions by experience group, with a row total."""
     return R.skill_vs_experience(skill_mentions_op(_cleaned(spark, folder)))
 
 
 def skill_vs_education(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill mentions by minimum education, with a row total."""
     return R.skill_vs_education(skill_mentions_op(_cleaned(spark, folder)))
 
 
 def hard_soft_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard and soft skill mentions and shares per experience group."""
     return R.hard_soft_ratio(skill_mentions_op(_cleaned(spark, folder)))
 
 
 def skill_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each experience group's postings asking for each chart family."""
     return R.skill_prevalence(_cleaned(spark, folder))
 
 
 def hard_soft_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed hard and soft chart-family flags per experience group."""
     return R.hard_soft_totals(_cleaned(spark, folder))
 
 
 def salary_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty equal-width salary bins in millions, with mean and median."""
     return R.salary_histogram(_cleaned(spark, folder))
 
 
 def salary_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of salary per experience group."""
     return R.salary_box_stats(_cleaned(spark, folder))
 
 
 def top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent job titles."""
     return R.top_titles(_cleaned(spark, folder))
 
 
 def top_terms_eda(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent hard and soft words of the exploration lexicon."""
     return R.top_terms_eda(_cleaned(spark, folder))
 
 
 def top_terms_main(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve most frequent hard and soft words of the main lexicon."""
     return R.top_terms_main(_cleaned(spark, folder))
 
 
 def top_skills_by_experience(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most mentioned skills in each of the four experience groups."""
     return R.top_skills_by_experience(skill_mentions_op(_cleaned(spark, folder)))
 
 
 def top_skills_by_education(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most mentioned skills for each of four education levels."""
     return R.top_skills_by_education(skill_mentions_op(_cleaned(spark, folder)))
 
 
 def top_skills_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The top eight geo families in each of the five largest cities."""
     return R.top_skills_by_city(_cleaned(spark, folder))
 
 
 def top_premiums(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten salary families with the largest premium."""
     return R.top_premiums(R.skill_premium(_cleaned(spark, folder)))
 
 
 def skill_demand_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly postings per salary family and their share of the month."""
     return X.skill_demand_by_month(_cleaned(spark, folder))
 
 
 def city_skill_salary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median salary per analysis city and salary family."""
     return X.city_skill_salary(_cleaned(spark, folder))
 
 
 def approx_distinct_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct companies per platform (HyperLogLog++)."""
     return X.approx_distinct_companies(_cleaned(spark, folder))
 
 
 def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated salary deciles and quartiles per experience group."""
     return X.approx_salary_quantiles(_cleaned(spark, folder))
 
 
 def skill_salary_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares salary premium of each salary family, adjusted for the others."""
     return X.skill_salary_regression(_cleaned(spark, folder))
 
 
 def company_posting_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per company and platform, with the company's share of the platform."""
     return X.company_posting_volume(_cleaned(spark, folder))
 
 
 def salary_by_job_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, exact median and count of salary per standard job type."""
     return X.salary_by_job_type(_cleaned(spark, folder))
 
 
 def postings_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned postings per month of posting and platform."""
     return X.postings_per_month(_cleaned(spark, folder))
 
 
 def cross_platform_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of postings that describe the same job, across boards."""
     return X.cross_platform_duplicates(_cleaned(spark, folder))
 
 
