@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lokerlens.plans import ingest, reports
 from lokerlens.schemas import POSTINGS_TABLES
 from lokerlens.sources.tables import read_fetches, read_postings_table
-from lokerlens.streaming.landing import start_landing_stream
+from lokerlens.streaming.landing import start_landing_stream, write_snapshot
 from lokerlens.streaming.skill_demand import start_skill_demand
 
 
@@ -45,9 +45,10 @@ def test_landing_stream_matches_batch(spark, sf0001, scratch):
     fetches = read_fetches(spark, sf0001)
     split_into_files(fetches, "fetch_seq", f"{scratch}/fetches", pieces=4)
     q = start_landing_stream(spark, f"{scratch}/fetches/part*", f"{scratch}/store",
-                             f"{scratch}/cp", max_files_per_trigger=1)
+                             f"{scratch}/cp", max_files_per_trigger=1, snapshot_every=2)
     q.awaitTermination()
-    got = spark.read.parquet(f"{scratch}/store/postings")
+    # A snapshot was written after the second batch; the final one covers all.
+    got = write_snapshot(spark, f"{scratch}/store")
     want = (ingest.glints_ingest(spark, sf0001, f"{scratch}/g")
             .unionByName(ingest.karir_api_ingest(spark, sf0001, f"{scratch}/k"))
             .unionByName(ingest.linkedin_ingest(spark, sf0001, out_path=f"{scratch}/l")))
