@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.clean import clean
+from ..schemas import CLEANED_COLUMNS
 from ..session import output_dir
+from ..sources.sinks import latest_version, new_run_id, write_parquet
 from ..sources.tables import read_all_postings, source_fallback
 
 
@@ -19,23 +21,24 @@ def cleaned_postings(spark: SparkSession, folder: str) -> DataFrame:
     return clean(read_all_postings(spark, folder))
 
 
-def run_clean_postings(spark: SparkSession, folder: str, out_path: str,
+def run_clean_postings(spark: SparkSession, folder: str, store: str,
                        verbose: bool = True) -> DataFrame:
-    """Read the sources (or the stored table when one is unreadable), clean,
-    write the cleaned table over ``out_path`` and return it read back.
+    """Read the sources, clean them, store the result as a new version under
+    ``store`` and return it read back.
 
-    Reading the written Parquet back cuts the lineage, so reports that run
-    after this job start from the stored table instead of re-cleaning.
+    When a source is missing or unreadable, the newest stored version is
+    returned instead. Reading the written Parquet back cuts the lineage, so
+    reports that run after this job start from the stored table instead of
+    re-cleaning.
     """
-    tagged = source_fallback(spark, folder, out_path)
-    if "source_platform" in tagged.columns and "education_min" in tagged.columns:
-        # The fallback returned the stored cleaned table itself.
-        return tagged.drop("source_table", "table_order")
+    previous = latest_version(spark, store)
+    tagged = source_fallback(spark, folder, previous or f"{store}/missing")
+    if "education_min" in tagged.columns:
+        # A source was unreadable: the stored cleaned table stands.
+        return tagged.select(*CLEANED_COLUMNS)
     if verbose:
         print(f"before cleaning: {tagged.count()} rows")
-    out = clean(tagged)
-    out.write.mode("overwrite").parquet(out_path)
-    stored = spark.read.parquet(out_path)
+    stored = write_parquet(clean(tagged), f"{store}/{new_run_id()}")
     if verbose:
         stats = stored.agg(F.count(F.lit(1)).alias("rows"),
                            F.count_if(F.col("salary_avg_numeric").isNull()).alias("salary_nulls"),
@@ -47,6 +50,6 @@ def run_clean_postings(spark: SparkSession, folder: str, out_path: str,
 
 
 def clean_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the postings in ``folder`` and store the cleaned table under the
-    session's output folder, overwriting it."""
+    """Clean the postings in ``folder`` and store the cleaned table as a new
+    version under the session's output folder, superseding earlier runs."""
     return run_clean_postings(spark, folder, f"{output_dir(spark)}/cleaned")

@@ -18,6 +18,7 @@ from ..sources.tables import (read_all_postings, read_postings_table,
                               source_fallback as source_fallback_read)
 from ..sources.tables import union_sources as union_sources_read
 from ..session import output_dir
+from ..sources.sinks import latest_version
 
 KEYED = ["source_table", "seq"]
 
@@ -76,8 +77,10 @@ def dedupe_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_fallback(spark: SparkSession, folder: str) -> DataFrame:
-    """The appended sources, or the stored cleaned table if one is unreadable."""
-    df = source_fallback_read(spark, folder, f"{output_dir(spark)}/cleaned")
+    """The appended sources, or the newest stored cleaned table if one is
+    unreadable."""
+    base = f"{output_dir(spark)}/cleaned"
+    df = source_fallback_read(spark, folder, latest_version(spark, base) or f"{base}/missing")
     return df.select(*KEYED, *POSTING_FIELDS)
 
 

@@ -19,7 +19,7 @@ from ..operators.dedupe import dedupe_by_id as dedupe_by_id_op
 from ..operators.pages import embedded_json as embedded_json_op
 from ..schemas import POSTING_FIELDS
 from ..session import output_dir
-from ..sources.sinks import write_parquet_tables
+from ..sources.sinks import new_run_id, write_parquet, write_parquet_tables
 from ..sources.tables import read_fetches
 from ..functions.markup import html_to_text as html_to_text_expr
 
@@ -31,8 +31,13 @@ def _fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return write_parquet(df, path)
+
+
+def _new_table(spark: SparkSession, table: str, out_path: str | None) -> str:
+    """``out_path``, or a new version folder of ``table`` under the output
+    folder; earlier versions are kept and superseded, not replaced."""
+    return out_path or f"{output_dir(spark)}/{table}/{new_run_id()}"
 
 
 # Shared steps -------------------------------------------------------------------
@@ -82,8 +87,9 @@ def experience_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def glints_ingest(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Glints postings from landed pages, written over ``out_path``."""
-    out_path = out_path or f"{output_dir(spark)}/glints_postings"
+    """Glints postings from landed pages, written to a new folder (``out_path``
+    or a new version of the Glints postings table)."""
+    out_path = _new_table(spark, "glints_postings", out_path)
     return _write(G.glints_postings(_fetches(spark, folder)), out_path)
 
 
@@ -108,9 +114,9 @@ def min_experience(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def karir_api_ingest(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Karir.com postings from API responses, written over ``out_path``;
+    """Karir.com postings from API responses, written to a new folder;
     rejected responses are written aside with their reason."""
-    out_path = out_path or f"{output_dir(spark)}/karir_postings"
+    out_path = _new_table(spark, "karir_postings", out_path)
     fetches = _fetches(spark, folder)
     rejected = K.api_items(fetches).filter(F.col("reject_reason").isNotNull())
     stored = write_parquet_tables({
@@ -136,7 +142,7 @@ def karir_site_ingest(spark: SparkSession, folder: str, keyword: str = "",
     fetches = _fetches(spark, folder)
     if not K.karir_postings(fetches).isEmpty():
         return spark.createDataFrame([], SITE_POSTINGS_SCHEMA)
-    out_path = out_path or f"{output_dir(spark)}/karir_postings"
+    out_path = _new_table(spark, "karir_postings", out_path)
     return _write(K.site_postings(fetches, keyword, target), out_path)
 
 
@@ -190,8 +196,8 @@ def infer_salary(spark: SparkSession, folder: str) -> DataFrame:
 
 def linkedin_ingest(spark: SparkSession, folder: str, min_filled: int = 8,
                     out_path: str | None = None) -> DataFrame:
-    """LinkedIn postings from landed pages, written over ``out_path``."""
-    out_path = out_path or f"{output_dir(spark)}/linkedin_postings"
+    """LinkedIn postings from landed pages, written to a new folder."""
+    out_path = _new_table(spark, "linkedin_postings", out_path)
     return _write(L.linkedin_postings(_fetches(spark, folder), min_filled), out_path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -39,24 +40,29 @@ def raw_key(fields=POSTING_FIELDS):
                             {"ignoreNullFields": "false"}), 256)
 
 
-def _committed(spark: SparkSession, store: str) -> set[str]:
+def _committed(spark: SparkSession, store: str) -> dict[str, str]:
+    """Committed batches: batch id -> the folder of its first committed attempt."""
     try:
         log = spark.read.json(f"{store}/batches")
     except AnalysisException:
-        return set()
+        return {}
     if "batch" not in log.columns:
-        return set()
-    return {r["batch"] for r in log.select("batch").distinct().collect()}
+        return {}
+    out: dict[str, str] = {}
+    for r in log.select("batch", "path", "at").orderBy("at").collect():
+        out.setdefault(r["batch"], r["path"])
+    return out
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, store: str) -> bool:
     """Merge one batch of tagged raw postings into the stored cleaned table.
 
     New rows equal in all eleven raw fields to a stored row, or to an earlier
-    row of the batch, are dropped; the others are cleaned and appended as
-    the batch's own partition. The batch id is logged only after its
-    partition is complete, so a restart re-writes an unfinished partition
-    and a finished batch is skipped. Returns whether the batch was applied.
+    row of the batch, are dropped; the others are cleaned and written as a
+    new attempt folder of the batch. The batch is logged (with its folder)
+    only after the folder is complete, so a restart writes a fresh attempt
+    and a logged batch is skipped; an unlogged attempt is simply never read.
+    Nothing is deleted. Returns whether the batch was applied.
     """
     if batch_id in _committed(spark, store):
         return False
@@ -67,10 +73,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, store: str
     if stored is not None:
         rows = rows.join(stored.select("_raw_key"), "_raw_key", "left_anti")
     cleaned = derive_fields(trim_and_null(rows))
+    path = f"{store}/cleaned/batch={batch_id}/attempt={uuid.uuid4().hex}"
     (cleaned.select("source_table", "table_order", *CLEANED_COLUMNS, "_raw_key")
-     .write.mode("overwrite").parquet(f"{store}/cleaned/batch={batch_id}"))
-    spark.createDataFrame([(batch_id,)], "batch string").coalesce(1) \
-        .write.mode("append").json(f"{store}/batches")
+     .write.mode("errorifexists").parquet(path))
+    entry = spark.createDataFrame([(batch_id, path, time.time())], "batch string, path string, at double")
+    entry.coalesce(1).write.mode("append").json(f"{store}/batches")
     return True
 
 
@@ -79,7 +86,6 @@ def stored_table(spark: SparkSession, store: str, include_raw: bool = False):
     done = _committed(spark, store)
     if not done:
         return None
-    df = spark.read.option("basePath", f"{store}/cleaned").parquet(
-        *[f"{store}/cleaned/batch={b}" for b in sorted(done)])
+    df = spark.read.parquet(*[done[b] for b in sorted(done)])
     cols = ["source_table", "table_order", *CLEANED_COLUMNS]
     return df.select(*cols, "_raw_key") if include_raw else df.select(*cols)

@@ -18,7 +18,7 @@ from ..operators.skills import skill_flags as skill_flags_op
 from ..operators.skills import skill_mentions as skill_mentions_op
 from ..operators.skills import token_frequency as token_frequency_op
 from ..session import output_dir
-from ..sources.sinks import write_parquet, write_parquet_tables
+from ..sources.sinks import new_run_id, write_parquet, write_parquet_tables
 from .cleaning import cleaned_postings, run_clean_postings
 
 
@@ -243,11 +243,12 @@ def cross_platform_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 # Composite report jobs -----------------------------------------------------
 
 def _job_dir(spark: SparkSession, job: str) -> str:
-    return f"{output_dir(spark)}/{job}"
+    """A new folder for this run of a composite job; nothing is replaced."""
+    return f"{output_dir(spark)}/{job}/{new_run_id()}"
 
 
-def _stored_cleaned(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    return run_clean_postings(spark, folder, f"{_job_dir(spark, job)}/cleaned", verbose=False)
+def _stored_cleaned(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    return run_clean_postings(spark, folder, f"{base}/cleaned", verbose=False)
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -258,7 +259,7 @@ def salary_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write salary_vs_skill, salary_by_experience and salary_by_education;
     show the ten largest premiums; return the premium rows."""
     base = _job_dir(spark, "salary_report")
-    cleaned = _stored_cleaned(spark, folder, "salary_report")
+    cleaned = _stored_cleaned(spark, folder, base)
     stored = write_parquet_tables({
         f"{base}/salary_vs_skill": R.skill_premium(cleaned),
         f"{base}/salary_by_experience": R.salary_by_experience(cleaned),
@@ -272,7 +273,7 @@ def skill_category_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the two skill crosstabs and the hard/soft mix; show the top
     skills per experience group and per education level; return the mix."""
     base = _job_dir(spark, "skill_category_report")
-    cleaned = _stored_cleaned(spark, folder, "skill_category_report")
+    cleaned = _stored_cleaned(spark, folder, base)
     mentions = _write(skill_mentions_op(cleaned), f"{base}/skill_mentions")
     stored = write_parquet_tables({
         f"{base}/skill_vs_experience": R.skill_vs_experience(mentions),
@@ -288,7 +289,7 @@ def geographic_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write jobs_per_city, skill_by_city and salary_by_city; return the
     postings per city."""
     base = _job_dir(spark, "geographic_report")
-    cleaned = _stored_cleaned(spark, folder, "geographic_report")
+    cleaned = _stored_cleaned(spark, folder, base)
     stored = write_parquet_tables({
         f"{base}/jobs_per_city": R.jobs_per_city(cleaned),
         f"{base}/skill_by_city": R.top_skills_by_city(cleaned),
@@ -300,7 +301,7 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the cleaned table: show value counts of four columns, the top
     titles, token counts and top exploration terms; return the profile."""
     base = _job_dir(spark, "exploration_report")
-    cleaned = _stored_cleaned(spark, folder, "exploration_report")
+    cleaned = _stored_cleaned(spark, folder, base)
     profile = _write(R.column_profile(cleaned), f"{base}/column_profile")
     for c in ("education_req", "experience_level", "job_type", "source_platform"):
         R.value_counts(cleaned, c).show(20, truncate=False)
@@ -315,7 +316,7 @@ def chart_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the numbers behind the eight static charts; return an index of
     the written tables with their row counts."""
     base = _job_dir(spark, "chart_tables")
-    cleaned = _stored_cleaned(spark, folder, "chart_tables")
+    cleaned = _stored_cleaned(spark, folder, base)
     freq = token_frequency_op(cleaned)
     tables = {
         "top_terms_main": R.top_terms(freq, R.presets.MAIN_HARD_SKILLS,
@@ -335,7 +336,7 @@ def chart_tables(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dashboard's tables; return an index of them with row counts."""
     base = _job_dir(spark, "dashboard_tables")
-    cleaned = _stored_cleaned(spark, folder, "dashboard_tables")
+    cleaned = _stored_cleaned(spark, folder, base)
     tables = {
         "overview_kpis": R.overview_kpis(cleaned),
         "skill_demand": R.skill_demand(cleaned),

@@ -27,9 +27,10 @@ CSV_OPTIONS = {
 
 
 def write_postings_csv(df: DataFrame, path: str, columns=None) -> None:
-    """Write postings as header CSV (seq then the eleven fields), overwriting."""
+    """Write postings as header CSV (seq then the eleven fields) to the new
+    folder ``path``; an existing folder is never replaced."""
     columns = columns or ["seq", *POSTING_FIELDS]
-    (df.select(*columns).write.mode("overwrite").options(**CSV_OPTIONS)
+    (df.select(*columns).write.mode("errorifexists").options(**CSV_OPTIONS)
      .option("quoteAll", "true").csv(path))
 
 
@@ -44,9 +45,10 @@ def read_postings_csv(spark: SparkSession, path: str, schema=POSTINGS_SCHEMA,
 
 
 def write_postings_json(df: DataFrame, path: str, columns=None) -> None:
-    """Write postings as UTF-8 JSON Lines; every field present, null as null."""
+    """Write postings as UTF-8 JSON Lines to the new folder ``path``; every
+    field present, null as null."""
     columns = columns or ["seq", *POSTING_FIELDS]
-    (df.select(*columns).write.mode("overwrite")
+    (df.select(*columns).write.mode("errorifexists")
      .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
 
 

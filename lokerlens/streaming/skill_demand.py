@@ -4,8 +4,9 @@ The three postings feeds are file streams. Exact repeats are dropped with
 streaming state keyed by a fingerprint of the eleven raw fields, so a repeat
 arriving in a later micro-batch than its first copy is not counted again.
 The family counts are a running aggregate; each micro-batch writes the full
-current table (idempotent, so a replayed batch after a restart rewrites the
-same result). Progress and state live in the checkpoint folder.
+current table as a new version folder (a replayed batch after a restart
+writes the same table again; the newest complete version is current and
+nothing is deleted). Progress and state live in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from ..functions.text import lower_text, null_placeholders
 from ..operators.skills import family_flags, family_rows
 from ..schemas import POSTING_FIELDS, POSTINGS_SCHEMA, POSTINGS_TABLES
 from ..session import output_dir
+from ..sources.sinks import latest_version, new_run_id
 
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
@@ -74,13 +76,13 @@ def long_form(totals: DataFrame, families=presets.DASHBOARD_FAMILIES) -> DataFra
 def start_skill_demand(spark: SparkSession, sources: list[str], checkpoint: str, out_path: str,
                        available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the streaming job; each micro-batch overwrites ``out_path``
-    with the current 16-row demand table."""
+    """Start the streaming job; each micro-batch writes the current 16-row
+    demand table as a new version under ``out_path``."""
     use_rocksdb_state(spark)
     totals = demand_stream(spark, sources, max_files_per_trigger=max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        long_form(batch).write.mode("overwrite").parquet(out_path)
+        long_form(batch).write.mode("errorifexists").parquet(f"{out_path}/{new_run_id()}")
 
     writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
@@ -95,4 +97,4 @@ def streaming_skill_demand(spark: SparkSession, folder: str, run_dir: str | None
     sources = [stream_glob(f"{folder.rstrip('/')}/{t}.parquet") for t in POSTINGS_TABLES]
     q = start_skill_demand(spark, sources, f"{run_dir}/checkpoint", f"{run_dir}/demand")
     q.awaitTermination()
-    return spark.read.parquet(f"{run_dir}/demand")
+    return spark.read.parquet(latest_version(spark, f"{run_dir}/demand"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lokerlens.plans import ingest, reports
 from lokerlens.schemas import POSTINGS_TABLES
+from lokerlens.sources.sinks import latest_version
 from lokerlens.sources.tables import read_fetches, read_postings_table
 from lokerlens.streaming.landing import start_landing_stream, write_snapshot
 from lokerlens.streaming.skill_demand import start_skill_demand
@@ -17,7 +18,7 @@ def split_into_files(df, order_col, path, pieces=3):
         __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
     for i in range(1, pieces + 1):
         ranked.filter(F.col("_piece") == i).drop("_piece").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{path}/part{i}")
+            .write.parquet(f"{path}/part{i}")
     return [f"{path}/part{i}" for i in range(1, pieces + 1)]
 
 
@@ -32,13 +33,14 @@ def test_streaming_skill_demand_matches_batch(spark, sf0001, scratch):
     q = start_skill_demand(spark, sources, f"{scratch}/cp", f"{scratch}/out",
                            max_files_per_trigger=1)
     q.awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(latest_version(spark, f"{scratch}/out")).collect())
     want = sorted(tuple(r) for r in reports.skill_demand(spark, sf0001).collect())
     assert got == want
     # A restart from the checkpoint with no new files changes nothing.
     q = start_skill_demand(spark, sources, f"{scratch}/cp", f"{scratch}/out")
     q.awaitTermination()
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()) == want
+    latest = latest_version(spark, f"{scratch}/out")
+    assert sorted(tuple(r) for r in spark.read.parquet(latest).collect()) == want
 
 
 def test_landing_stream_matches_batch(spark, sf0001, scratch):
