@@ -136,11 +136,13 @@ def json_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def karir_site_ingest(spark: SparkSession, folder: str, keyword: str = "",
-                      target: int | None = None, out_path: str | None = None) -> DataFrame:
+                      target: int | None = None, out_path: str | None = None,
+                      force: bool = False) -> DataFrame:
     """Fallback collection from sitemaps and posting pages, used only when
-    the API path yields no posting; otherwise an empty result."""
+    the API path yields no posting (or when ``force`` is set); otherwise an
+    empty result."""
     fetches = _fetches(spark, folder)
-    if not K.karir_postings(fetches).isEmpty():
+    if not force and not K.karir_postings(fetches).isEmpty():
         return spark.createDataFrame([], SITE_POSTINGS_SCHEMA)
     out_path = _new_table(spark, "karir_postings", out_path)
     return _write(K.site_postings(fetches, keyword, target), out_path)

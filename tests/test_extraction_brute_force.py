@@ -116,3 +116,10 @@ def test_html_to_text_and_bullets(tables, spark):
     want_b = sorted((f["fetch_seq"], B.bullets(f["body"] or "")) for f in rows
                     if f["source"] == "karir" and f["kind"] == "detail")
     assert got_b == want_b
+
+
+@pytest.mark.parametrize("keyword,target", [("", None), ("admin", None), ("", 3)])
+def test_site_postings(tables, keyword, target):
+    df, rows = tables
+    got = sorted(tuple(r) for r in K.site_postings(df, keyword, target).collect())
+    assert got == sorted(B.site_postings(rows, keyword, target))
