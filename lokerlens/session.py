@@ -25,6 +25,9 @@ def build_session(master: str | None = None, app_name: str = "lokerlens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Page bodies can be tens of kilobytes; smaller Arrow batches keep the
+        # Python workers of the page-parsing steps within memory.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
