@@ -212,15 +212,19 @@ def column_profile(cleaned: DataFrame) -> DataFrame:
     """Row count, nulls per column and duplicate rows of the cleaned table.
 
     Duplicates are rows equal in every column but seq to an earlier row:
-    the row count minus the number of distinct rows, computed as a grouped
-    count so repeated rows combine before the shuffle.
+    the row count minus the number of distinct rows. Rows are grouped by a
+    SHA-256 fingerprint of their values (null kept distinct from ''), so the
+    shuffle carries 64 characters per row instead of every text column, and
+    repeated rows combine before it.
     """
     cols = cleaned.columns
     nulls = cleaned.agg(F.count(F.lit(1)).alias("_rows"),
                         *[F.count_if(F.col(c).isNull()).alias(f"_n{i}")
                           for i, c in enumerate(cols)])
     others = [c for c in cols if c != "seq"]
-    distinct_rows = cleaned.groupBy(*others).agg(F.count(F.lit(1)).alias("_c"))
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in others]),
+                                   {"ignoreNullFields": "false"}), 256)
+    distinct_rows = cleaned.groupBy(fingerprint.alias("_fp")).agg(F.count(F.lit(1)).alias("_c"))
     dups = distinct_rows.agg(F.sum(F.col("_c") - 1).alias("_dups"))
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
                               F.col(f"_n{i}").alias("null_count"))
