@@ -56,3 +56,25 @@ def test_landing_stream_matches_batch(spark, sf0001, scratch):
             .unionByName(ingest.linkedin_ingest(spark, sf0001, out_path=f"{scratch}/l")))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_landing_stream_resumes_after_restart(spark, sf0001, scratch):
+    fetches = read_fetches(spark, sf0001)
+    parts = split_into_files(fetches, "fetch_seq", f"{scratch}/all", pieces=4)
+    # The landing folder first holds two files; the stream stops, two more
+    # land, and a restart from the same checkpoint picks up only those.
+    landing = f"{scratch}/landing"
+    for i, part in enumerate(parts[:2]):
+        spark.read.parquet(part).write.parquet(f"{landing}/p{i}")
+    q = start_landing_stream(spark, f"{landing}/p*", f"{scratch}/store", f"{scratch}/cp")
+    q.awaitTermination()
+    for i, part in enumerate(parts[2:], start=2):
+        spark.read.parquet(part).write.parquet(f"{landing}/p{i}")
+    q = start_landing_stream(spark, f"{landing}/p*", f"{scratch}/store", f"{scratch}/cp")
+    q.awaitTermination()
+    got = write_snapshot(spark, f"{scratch}/store")
+    want = (ingest.glints_ingest(spark, sf0001, f"{scratch}/g")
+            .unionByName(ingest.karir_api_ingest(spark, sf0001, f"{scratch}/k"))
+            .unionByName(ingest.linkedin_ingest(spark, sf0001, out_path=f"{scratch}/l")))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
