@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.llm.common import bind, documents, words
+from lokerlens.llm.common import bind, words
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -72,20 +72,21 @@ def repeated_words(w: Column) -> Column:
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """doc_id and the counts and ratios that rules refer to, one row per document."""
-    text, w = F.col("text"), F.col("w")
+    """The counts and ratios that rules refer to, one row per document, with
+    its doc_id and, as the struct ``row``, all its columns."""
+    text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    counted = (
-        documents(docs)
-        .withColumns({"w": words(text), "lines": lines})
-        .select(
-            "doc_id", F.size(w).cast("long").alias("n_words"),
-            F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            repeated_words(w).cast("long").alias("n_repeat_words"),
-            F.size("lines").alias("n_lines"),
-            F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))).alias("n_stop_words")))
+    counts = F.transform(F.array(F.struct(words(text).alias("w"), lines.alias("lines"))), lambda x: F.struct(
+        F.size(x.w).cast("long").alias("n_words"),
+        F.char_length(F.array_join(x.w, "")).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        (F.size(x.lines) - F.size(F.array_distinct(x.lines))).cast("long").alias("n_dup_lines"),
+        repeated_words(x.w).cast("long").alias("n_repeat_words"),
+        F.size(x.lines).alias("n_lines"),
+        F.size(F.filter(x.w, lambda y: F.lower(y).isin(*STOP_WORDS))).alias("n_stop_words")))
+    # Exploding the one-element array keeps Spark from copying these costly
+    # expressions into every filter and column that refers to a count.
+    counted = docs.select("doc_id", F.struct("*").alias("row"), F.inline(counts))
     per_word = lambda name: F.col(name) / F.greatest("n_words", F.lit(1))
     return counted.withColumns({
         "mean_word_chars": per_word("word_chars"), "symbols_per_word": per_word("n_symbols"),
@@ -108,4 +109,10 @@ def quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     One row per input row, repeated rows included. A null or empty text has no
     words and breaks the length rule. Ratios of such a text are 0.
     """
-    return measures(docs).withColumn("broken", broken(rules)).withColumn("kept", F.size("broken") == 0)
+    return (measures(docs).withColumn("broken", broken(rules)).withColumn("kept", F.size("broken") == 0)
+            .drop("row"))
+
+
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that break no rule."""
+    return measures(docs).where(F.size(broken(rules)) == 0).select("row.*")

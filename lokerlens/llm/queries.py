@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lokerlens.llm import bpe, quality, simhash
+from lokerlens.llm import bpe, decontaminate, pii, quality, simhash, toxicity
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -40,3 +40,32 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     coded = bpe.byte_bpe(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def held_out(parts: int) -> Column:
+    """Whether a document is kept from training: one id in ``parts``, by CRC-32."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels that aren't held out."""
+    labels = table(spark, folder, "labels").where(~held_out(4))
+    return toxicity.toxicity(table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        "offending")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents contain, and where."""
+    return decontaminate.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each known format."""
+    found = pii.personal_data(table(spark, folder, "documents"))
+    of = lambda kind: F.size(F.filter("known", lambda s: s.kind == kind)).cast("long")
+    counts = {f"n_{kind}": of(kind) for kind, *_ in pii.KINDS}
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.withColumns(counts).select(
+        "doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
+        listed(F.concat("known", "induced")).alias("spans"))

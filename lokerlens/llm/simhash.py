@@ -46,13 +46,13 @@ def fingerprint(hashes: np.ndarray) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and ``fingerprint`` of each row. A-Z are lower-cased first."""
+    """doc_id, ``text_hash`` and ``fingerprint`` of each row. A-Z are lower-cased first."""
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(shingle_hashes(t.encode().lower().split(), shingle)) for t in texts],
                          dtype="int64")
 
-    return documents(docs).select("doc_id", simhash("text").alias("fingerprint"))
+    return documents(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("fingerprint"))
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -124,6 +124,14 @@ def fingerprint_links(prints: DataFrame, radius: int, in_one_task: int = 8192) -
     return links
 
 
+def grouped(marked: DataFrame, radius: int, in_one_task: int) -> DataFrame:
+    """``marked`` with ``group``, the same for all fingerprints in reach of each other."""
+    prints = stored(marked.select(F.col("fingerprint").alias("f")).distinct())
+    roots = connected_components(fingerprint_links(prints, radius, in_one_task)).withColumnRenamed("node", "fingerprint")
+    return marked.join(roots, "fingerprint", "left").select(
+        *marked.columns, F.coalesce("root", "fingerprint").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, in_one_task: int = 8192) -> DataFrame:
     """doc_id, ``fingerprint`` and ``component_id`` of each row.
 
@@ -134,11 +142,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, in_one_t
     search, so a group of copies counts once. Buckets with more than
     ``in_one_task`` different fingerprints are linked across tasks.
     """
-    marked = stored(fingerprints(docs, shingle))
-    prints = stored(marked.groupBy(F.col("fingerprint").alias("f")).agg(F.min("doc_id").alias("least")))
-    roots = connected_components(fingerprint_links(prints.select("f"), radius, in_one_task))
-    grouped = stored(prints.join(roots.withColumnRenamed("node", "f"), "f", "left")
-                     .select("f", "least", F.coalesce("root", "f").alias("root")))
-    named = grouped.join(grouped.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-    return (marked.join(named.select(F.col("f").alias("fingerprint"), "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    marked = grouped(stored(fingerprints(docs, shingle)), radius, in_one_task)
+    least = marked.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return marked.join(least, "group").select("doc_id", "fingerprint", "component_id")
+
+
+def one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4, in_one_task: int = 8192) -> DataFrame:
+    """One row of ``docs``, with all its columns, from each group of near duplicates.
+
+    The row with the smallest doc_id stays; rows without one only where their
+    group has no other.
+    """
+    marked = grouped(stored(fingerprints(docs, shingle)), radius, in_one_task)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = stored(marked.groupBy("group").agg(F.min(order).alias("kept")).select("kept"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id",
+                   F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(key).alias("key"))
+    kept = rows.join(first.select(F.xxhash64("kept").alias("key")), "key", "left_semi")
+    repeated = (marked.select(F.xxhash64(order).alias("key")).groupBy("key").count().where("count > 1")
+                .join(first.select(F.xxhash64("kept").alias("key")), "key", "left_semi").select("key"))
+    if not repeated.head(1):
+        return kept.select("row.*")
+    return kept.join(repeated, "key", "left_anti").select("row.*").union(kept.join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))
