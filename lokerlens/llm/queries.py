@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lokerlens.llm import bpe, decontaminate, pii, quality, simhash, toxicity
+from lokerlens.llm import bpe, decontaminate, pii, quality, repeats, simhash, toxicity
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -69,3 +69,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumns(counts).select(
         "doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
         listed(F.concat("known", "induced")).alias("spans"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without strings of 200 bytes that repeat."""
+    left = repeats.remove_repeats(table(spark, folder, "documents"), length=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
