@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lokerlens.llm import bpe, decontaminate, pii, quality, repeats, simhash, toxicity
+from lokerlens.llm import bpe, classlm, decontaminate, pii, quality, repeats, simhash, toxicity
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -75,3 +75,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is left without strings of 200 bytes that repeat."""
     left = repeats.remove_repeats(table(spark, folder, "documents"), length=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a class-based model of those not held out."""
+    return classlm.class_ngrams(table(spark, folder, "documents"), held_out(7))
