@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lokerlens.llm import bpe, classlm, decontaminate, pii, quality, repeats, simhash, toxicity
+from lokerlens.llm import bpe, classlm, decontaminate, passages, pii, quality, repeats, simhash, toxicity
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -80,3 +80,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a class-based model of those not held out."""
     return classlm.class_ngrams(table(spark, folder, "documents"), held_out(7))
+
+
+def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share passages of 50 words or more with others, and where."""
+    return passages.shared_passages(table(spark, folder, "documents"), least_words=50)
