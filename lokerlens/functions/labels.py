@@ -78,12 +78,14 @@ def relative_date(text, fetched_on) -> Column:
         hit = t.contains(w)
         now = hit if now is None else (now | hit)
     pattern = r"([0-9]+)\s*(day|week|month|hari|minggu|bulan)"
-    n = F.regexp_extract(t, pattern, 1).try_cast("int")
+    n = F.regexp_extract(t, pattern, 1).try_cast("int").cast("long")
     unit = F.regexp_extract(t, pattern, 2)
     days = (F.when(unit.isin("day", "hari"), n)
             .when(unit.isin("week", "minggu"), n * 7)
             .when(unit.isin("month", "bulan"), n * 30))
-    back = F.date_format(F.date_sub(fetched, days), "yyyy-MM-dd")
+    # Counts that lead out of the calendar give no date.
+    near = F.when(days < F.datediff(fetched, F.lit("0001-01-01").cast("date")), days.cast("int"))
+    back = F.date_format(F.date_sub(fetched, near), "yyyy-MM-dd")
     return (F.when(t.isNull() | (t == ""), F.lit(""))
             .when(now, F.date_format(fetched, "yyyy-MM-dd"))
             .when(unit != "", F.coalesce(back, F.lit("")))

@@ -44,18 +44,21 @@ class Node:
 
     def iter(self):
         """Descendant elements in document order (not including self)."""
-        for c in self.children:
+        waiting = self.children[::-1]
+        while waiting:
+            c = waiting.pop()
             if isinstance(c, Node):
                 yield c
-                yield from c.iter()
+                waiting += c.children[::-1]
 
     def strings(self):
-        for c in self.children:
-            if isinstance(c, Node):
-                if c.tag not in ("script", "style", "template"):
-                    yield from c.strings()
-            else:
+        waiting = self.children[::-1]
+        while waiting:
+            c = waiting.pop()
+            if not isinstance(c, Node):
                 yield c
+            elif c.tag not in ("script", "style", "template"):
+                waiting += c.children[::-1]
 
     def text(self):
         """Visible text: stripped text pieces joined by one space."""

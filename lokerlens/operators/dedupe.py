@@ -38,14 +38,16 @@ def dedupe_exact(df: DataFrame, fields=POSTING_FIELDS,
                  order=("table_order", "seq")) -> DataFrame:
     """Drop rows equal in every field (null equal to null), keeping the first.
 
-    Values are compared exactly. The grouping key is the fields themselves,
-    so the aggregate only carries the ordering columns and the other extra
-    columns.
+    Rows are grouped by a SHA-256 fingerprint of all fields. So the shuffle
+    carries only the fields that are used later, not the text of every one.
     """
     order = list(order)
     extra = [c for c in df.columns if c not in fields and c not in order]
     first = F.min(F.struct(*[F.col(c) for c in order + extra])).alias("_first")
-    out = df.groupBy(*fields).agg(first)
+    # Lengths keep neighbouring values apart, and null differs from empty text.
+    sized = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in fields]
+    out = df.groupBy(F.sha2(F.concat(*sized), 256).alias("_fingerprint")).agg(
+        first, *[F.any_value(c).alias(c) for c in fields])
     return out.select(*[F.col(f"_first.{c}").alias(c) if c not in fields else F.col(c)
                         for c in df.columns])
 

@@ -184,7 +184,7 @@ def cross_platform_duplicates(cleaned: DataFrame, max_gap_days: int = 7) -> Data
     runs = runs.withColumn("_run", F.sum("_start").over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     runs = runs.select("_block", "_d", F.concat_ws(
-        "-", F.substring("_block", 1, 16), F.col("_run").cast("string")).alias("cluster_id"))
+        "-", "_block", F.col("_run").cast("string")).alias("cluster_id"))
     tagged = base.join(runs, (base["_block"] == runs["_block"])
                        & base["_d"].eqNullSafe(runs["_d"]))
     tagged = tagged.select("source_platform", "seq", "cluster_id")

@@ -9,7 +9,7 @@ from ..functions.labels import absolute_date, experience_label, salary_label, sl
 from ..functions.text import strip_ws
 from ..schemas import POSTING_FIELDS
 from .dedupe import dedupe_by_id, dedupe_postings
-from .pages import embedded_json, fetches_of, last_path_segment, next_data
+from .pages import embedded_json, fetches_of, json_kind, last_path_segment, next_data
 
 JOB_BASE_URL = "https://gl.jobs.test/id/opportunities/jobs/"
 
@@ -138,7 +138,7 @@ def responsibilities(fetches: DataFrame) -> DataFrame:
     cache = F.from_json("_payload", "struct<props:struct<apolloCache:map<string,string>>>")
     job = F.try_element_at(cache["props"]["apolloCache"], F.concat(F.lit("Job:"), F.col("job_id")))
     desc = F.from_json(job, "struct<descriptionJsonString:string>")["descriptionJsonString"]
-    blocks = F.from_json(desc, DESCRIPTION_SCHEMA)["blocks"]
+    blocks = F.from_json(F.when(json_kind(desc) == "OBJECT", desc), DESCRIPTION_SCHEMA)["blocks"]
     texts = F.transform(blocks, lambda b: b["text"])
     return details.select("fetch_seq", "job_id",
                           F.coalesce(section_items(texts), F.lit("")).alias("job_responsibilities"))

@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
 
-SCRIPT_ELEMENT = r"(?is)<script\b([^>]*)>(.*?)</script\s*>"
-NEXT_DATA_ATTR = r"""id\s*=\s*["']__NEXT_DATA__["']"""
-JSON_LD_ATTR = r"""type\s*=\s*["']application/ld\+json["']"""
+# Comments match first, so that scripts inside them are passed over.
+SCRIPT_ELEMENT = r"(?is)<!--.*?-->|<script\b([^>]*)>(.*?)</script\s*>"
+NEXT_DATA_ATTR = r"""(?i)(?:^|\s)id\s*=\s*(["']?)__NEXT_DATA__\1(?:\s|/|$)"""
+JSON_LD_ATTR = r"""(?i)(?:^|\s)type\s*=\s*(["']?)application/ld\+json\1(?:\s|/|$)"""
 
 
 def json_kind(text: Column) -> Column:
-    """'OBJECT', 'ARRAY', another variant type name, or '' if not JSON."""
-    kind = F.regexp_extract(F.schema_of_variant(F.try_parse_json(text)), r"^[A-Z]+", 0)
-    return F.coalesce(kind, F.lit(""))
+    """'OBJECT', 'ARRAY', another variant type name, or '' if not JSON.
+
+    Spark's parser ignores what follows the first value, so the text is read as
+    the only element of an array: further text then makes it invalid or longer.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
+    kind = F.regexp_extract(F.schema_of_variant(F.try_element_at(alone, F.lit(1))), r"^[A-Z]+", 0)
+    return F.when(F.size(alone) == 1, F.coalesce(kind, F.lit(""))).otherwise(F.lit(""))
 
 
 def _ld_payloads(text: Column) -> Column:

@@ -113,14 +113,16 @@ def min_experience(spark: SparkSession, folder: str) -> DataFrame:
                                                           "min_experience")
 
 
-def karir_api_ingest(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+def karir_api_ingest(spark: SparkSession, folder: str, out_path: str | None = None,
+                     rejected_path: str | None = None) -> DataFrame:
     """Karir.com postings from API responses, written to a new folder;
-    rejected responses are written aside with their reason."""
+    rejected responses go to a table of their own with their reason."""
+    rejected_path = _new_table(spark, "karir_rejected_responses", rejected_path)
     out_path = _new_table(spark, "karir_postings", out_path)
     fetches = _fetches(spark, folder)
     rejected = K.api_items(fetches).filter(F.col("reject_reason").isNotNull())
     stored = write_parquet_tables({
-        f"{out_path}_rejected": rejected.select("fetch_seq", "url", "reject_reason"),
+        rejected_path: rejected.select("fetch_seq", "url", "reject_reason"),
         out_path: K.karir_postings(fetches)})
     return stored[out_path]
 

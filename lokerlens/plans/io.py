@@ -44,9 +44,10 @@ def _committed(spark: SparkSession, store: str) -> dict[str, str]:
     """Committed batches: batch id -> the folder of its first committed attempt."""
     try:
         log = spark.read.json(f"{store}/batches")
-    except AnalysisException:
-        return {}
-    if "batch" not in log.columns:
+    except AnalysisException as error:
+        # Only a log that was never begun means that nothing is committed.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     out: dict[str, str] = {}
     for r in log.select("batch", "path", "at").orderBy("at").collect():

@@ -298,13 +298,13 @@ def geographic_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile the cleaned table: show value counts of four columns, the top
-    titles, token counts and top exploration terms; return the profile."""
+    """Profile the cleaned table: write the value counts of four columns and the
+    token counts, show the top titles and exploration terms; return the profile."""
     base = _job_dir(spark, "exploration_report")
     cleaned = _stored_cleaned(spark, folder, base)
     profile = _write(R.column_profile(cleaned), f"{base}/column_profile")
     for c in ("education_req", "experience_level", "job_type", "source_platform"):
-        R.value_counts(cleaned, c).show(20, truncate=False)
+        _write(R.value_counts(cleaned, c), f"{base}/value_counts_{c}")
     R.top_titles(cleaned).show(truncate=False)
     freq = _write(token_frequency_op(cleaned), f"{base}/token_frequency")
     R.top_terms(freq, R.presets.EDA_HARD_SKILLS, R.presets.EDA_SOFT_SKILLS, 20).show(

@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "lokerlens",
         # Python workers of the page-parsing steps within memory.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
         "spark.ui.enabled": "false",
+        # Landed JSON may repeat a key; the last value counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +56,12 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def _readable(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
-        df = spark.read.schema(schema).parquet(path)
-        # Listing the files resolves the path; an unreadable folder fails here.
-        df.inputFiles()
-        return df
-    except AnalysisException as exc:
-        if getattr(exc, "getCondition", lambda: None)() in (
-                "PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") or \
-                "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        # Without a given schema Spark reads a footer here, so a file that isn't
+        # Parquet shows now and not in the middle of a later job.
+        spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
+    except (PySparkException, Py4JJavaError) as error:
+        if re.search("PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|CANNOT_READ_FILE_FOOTER|is not a Parquet file", str(error)):
             return None
         raise
 
