@@ -52,30 +52,43 @@ KINDS = (
 )
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The pattern's matches in order, with ``start`` and ``end`` in characters.
+def matches(text: Column, pattern: str, passes=lambda value: F.lit(True)) -> Column:
+    """The pattern's matches that pass, in order, with ``start`` and ``end`` in characters.
 
-    The pieces between the matches give the positions.
+    The pieces between the matches give the positions. Their lengths are summed
+    by blocks, so that thousands of matches don't each add up all before them.
     """
-    def place(found: Column, gaps: Column) -> Column:
-        lengths = F.zip_with(gaps, found, lambda g, m: F.struct(F.char_length(g).alias("gap"), m.alias("value")))
-        start = lambda done, x: F.coalesce(F.try_element_at(done, F.lit(-1)).end, F.lit(0)) + x.gap
-        none = F.array().cast("array<struct<value: string, start: int, end: int>>")
-        return F.aggregate(F.filter(lengths, lambda x: x.value.isNotNull()), none, lambda done, x: F.concat(
-            done, F.array(F.struct(x.value.alias("value"), start(done, x).alias("start"),
-                                   (start(done, x) + F.char_length(x.value)).alias("end")))))
-
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    block = 256
     none = F.array().cast("array<struct<value: string, start: int, end: int>>")
-    return bind(found, lambda f: F.when(F.size(f) == 0, none).otherwise(
-        place(f, F.split(text, pattern, -1))))
+    total = lambda numbers: F.aggregate(numbers, F.lit(0), lambda done, x: done + x)
+    upto = lambda n: F.sequence(F.lit(0), n - 1)
+
+    def place(found: Column, gaps: Column) -> Column:
+        steps = F.zip_with(gaps, found, lambda g, m: g + F.coalesce(F.char_length(m), F.lit(0)))
+        in_blocks = lambda step: F.transform(upto(F.ceil(F.size(step) / block).cast("int")), lambda b: total(
+            F.slice(step, b * block + 1, F.lit(block))))
+        before = lambda sums: F.transform(upto(F.size(sums)), lambda b: total(F.slice(sums, F.lit(1), b)))
+
+        def put(step: Column, done: Column) -> Column:
+            numbered = F.filter(F.transform(found, lambda m, k: F.struct(m.alias("value"), k.alias("k"))),
+                                lambda m: passes(m.value))
+            start = lambda k: (F.get(done, F.floor(k / block).cast("int")) + F.get(gaps, k)
+                               + total(F.slice(step, k - k % block + 1, k % block)))
+            return F.transform(F.transform(numbered, lambda m: F.struct(m.value.alias("value"), start(m.k).alias("start"))),
+                               lambda m: F.struct(m.value.alias("value"), m.start.alias("start"),
+                                                  (m.start + F.char_length(m.value)).alias("end")))
+
+        return bind(steps, lambda step: bind(bind(in_blocks(step), before), lambda done: put(step, done)))
+
+    return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
+        F.size(found) == 0, none).otherwise(bind(
+            F.transform(F.split(text, pattern, -1), F.char_length), lambda gaps: place(found, gaps))))
 
 
 def known_formats(text: Column) -> Column:
     """Spans of the four formats: kind, start, end and value, by kind and then start."""
     def spans(kind: str, pattern: str, sign: str, passes) -> Column:
-        right = F.filter(matches(text, pattern), lambda x: passes(x.value))
-        return F.when(F.contains(text, F.lit(sign)), F.transform(right, lambda x: F.struct(
+        return F.when(F.contains(text, F.lit(sign)), F.transform(matches(text, pattern, passes), lambda x: F.struct(
             F.lit(kind).alias("kind"), x.start.alias("start"), x.end.alias("end"), x.value.alias("value"),
         ))).otherwise(no_spans())
 
@@ -154,10 +167,14 @@ def redact(docs: DataFrame, **settings) -> DataFrame:
     Null texts stay null. ``n_chars``, where there is one, follows the new text.
     """
     induced = personal_data(docs, **settings).where(F.size("induced") > 0).select(
-        F.col("text_hash").alias("_hash"), F.col("induced").alias("_induced")).dropDuplicates(["_hash"])
-    rows = docs.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit("")))).join(induced, "_hash", "left")
-    spans = F.concat(known_formats(F.col("text")), F.coalesce("_induced", no_spans()))
-    rows = rows.withColumn("text", redacted(F.col("text"), spans))
+        "text_hash", "induced").dropDuplicates(["text_hash"])
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    text = F.col("row.text")
+    spans = F.concat(known_formats(text), F.coalesce("induced", no_spans()))
+    new = F.transform(F.array(spans), lambda s: redacted(text, s))
+    # Exploding the one-element array keeps Spark from computing it for each column that uses it.
+    rows = rows.join(induced, "text_hash", "left").select("row", F.explode(new).alias("new"))
+    changed = {"text": F.col("new")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+        changed["n_chars"] = F.char_length("new").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
