@@ -13,7 +13,7 @@ from lokerlens.llm import bpe, classlm, decontaminate, licenses, passages, pii,
 from lokerlens.llm.queries import RANKS_FILE
 
 SCHEMA = "doc_id long, text string, lang string, `row` string, `key` string, text_hash string, score string, n_chars long"
-LONG = " ".join(f"word{i % 997} and the {i}" for i in range(5_000))
+LONG = " ".join(f"word{i} and the {i}" for i in range(5_000))
 TEXTS = [None, "", " \n\t", "one", "one", LONG, LONG, "é" * 3000, "mail me at a@b.example now", "9" * 5000]
 
 
