@@ -72,7 +72,7 @@ def test_selections_keep_all_columns(spark, odd):
     assert good.columns == odd.columns and {r.text for r in good.collect()} == {LONG}
     kept = simhash.one_per_group(odd)
     assert kept.columns == odd.columns
-    groups = simhash.near_duplicates(odd).select(F.col("component_id")).distinct().count()
+    groups = simhash.near_duplicates(odd).select("fingerprint").distinct().count()  # none are near each other
     assert kept.count() == groups
     changed = {r.text for r in pii.redact(odd).collect()}
     assert "mail me at [EMAIL] now" in changed and None in changed
