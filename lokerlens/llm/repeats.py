@@ -5,8 +5,9 @@ A rolling hash picks triggers: of all ``TRIGGER``-byte strings in a window of
 same trigger form a phrase, which reaches far enough to hold all of them. Equal
 strings have equal triggers at equal offsets, so the dictionary of distinct
 phrases decides most of a repetitive corpus: a phrase met twice repeats as a
-whole. Only where different phrases share a trigger are their windows compared
-one by one, aligned at the trigger.
+whole. Only different phrases that share a trigger are compared further, aligned
+at the trigger: first in runs of ``RUN`` windows, then, where the bytes that a
+run's windows have in common repeat but the run does not, window by window.
 """
 
 from __future__ import annotations
@@ -15,43 +16,46 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lokerlens.llm.common import stored
 
 TRIGGER = 32
-BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
+RUN = 16
 PLACE = np.uint64(2 ** 24 - 1)
-AT_ONCE = 2 ** 23
+AT_ONCE = 2 ** 17
 
 
-def rolling(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each string of ``length`` bytes, from those of its halves."""
-    power, size, done, out = BASE, 1, 0, None
-    part = data.astype(np.uint64) + np.uint64(1)
-    n = len(data) - length + 1
+def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of each pair of hashes."""
     with np.errstate(over="ignore"):
-        while True:
-            if length & size:
-                piece = part[done:done + n]
-                out = piece.copy() if out is None else out * power + piece
-                done += size
-            if size * 2 > length:
-                break
-            part = part[:-size] * power + part[size:]
-            power, size = power * power, size * 2
+        out = a * np.uint64(0x9E3779B97F4A7C15)
+        out += b
         out ^= out >> np.uint64(32)
         out *= np.uint64(0xD6E8FEB86659FD93)
-        return out ^ (out >> np.uint64(29))
+        out ^= out >> np.uint64(29)
+        return out
 
 
-def phrases(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First window, number of windows, trigger's hash and trigger's place of each phrase."""
+def rolling(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """For each of the ascending ``lengths``, a hash of every string that long:
+    that of two strings, each a power of two long, that cover it."""
+    part, size, out = data.astype(np.uint64), 1, []
+    for length in lengths:
+        while size * 2 <= length:
+            part, size = mixed(part[:-size], part[size:]), size * 2
+        rest = length - size
+        out.append(mixed(part[:len(part) - rest], part[rest:]))
+    return out
+
+
+def phrases(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """First window, number of windows, trigger's distance from the first window,
+    trigger's hash and own hash of each phrase."""
     for low in range(0, max(0, len(data) - length + 1), AT_ONCE):
         part = np.frombuffer(data, np.uint8)[low:low + AT_ONCE + length - 1]
-        hashes = rolling(part, TRIGGER)
+        hashes, strings = rolling(part, TRIGGER, length)
         least = hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64)
         wide, size = length - TRIGGER + 1, 1
         while size * 2 <= wide:
@@ -59,8 +63,34 @@ def phrases(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray,
             size *= 2
         least = np.minimum(least[:len(least) - (wide - size)], least[wide - size:])
         first = np.append(0, np.nonzero(np.diff(least))[0] + 1)
+        n = np.diff(np.append(first, len(least)))
         place = (least[first] & PLACE).astype(np.int64)
-        yield low + first, np.diff(np.append(first, len(least))), hashes[place].view(np.int64), low + place
+        # A phrase's first and last window cover it.
+        own = mixed(mixed(strings[first], strings[first + n - 1]), n.astype(np.uint64))
+        yield low + first, n, place - first, hashes[place].view(np.int64), own.view(np.int64)
+
+
+def runs(phrases: pd.DataFrame, length: int) -> pd.DataFrame:
+    """The runs of windows of each phrase, cut at multiples of ``RUN`` from its trigger.
+
+    ``core`` hashes the bytes that all windows of a whole run have in common and
+    ``run`` those of all windows that the phrase has of it.
+    """
+    data = np.frombuffer(b"".join(phrases["data"]), np.uint8)
+    cores, strings = rolling(data, length - RUN + 1, length)
+    n, at = phrases["n"].to_numpy(np.int64), phrases["at"].to_numpy(np.int64)
+    begin = np.cumsum(n + length - 1) - (n + length - 1)
+    nearest, farthest = (at - n + 1) // RUN, at // RUN
+    of = np.repeat(np.arange(len(n)), farthest - nearest + 1)
+    number = nearest[of] + np.arange(len(of)) - np.searchsorted(of, of)
+    first = np.maximum(at[of] - number * RUN - RUN + 1, 0)
+    last = np.minimum(at[of] - number * RUN, n[of] - 1)
+    core = cores[begin[of] + at[of] - number * RUN]
+    edges = (last - first + (at[of] - last) * 2 ** 16).astype(np.uint64)
+    run = mixed(mixed(strings[begin[of] + first], strings[begin[of] + last]), edges)
+    start = phrases["start"].to_numpy()[of]
+    return pd.DataFrame({"key": phrases["key"].to_numpy()[of], "phrase": start, "start": start + first,
+                         "n": last - first + 1, "core": core.view(np.int64), "run": run.view(np.int64)})
 
 
 def cut(data: bytes, spans: list, length: int) -> tuple[bytes, int, int]:
@@ -81,60 +111,65 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     Every byte that lies in a string of ``length`` bytes which also starts
     anywhere else in the input goes, the first occurrence included. Null texts
     count as empty; shorter texts than ``length`` stay whole. Repeated rows are
-    repeats of each other. ``length`` must be at least ``TRIGGER``.
+    repeats of each other. ``length`` must be at least ``TRIGGER + RUN``.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", F.xxhash64("text", F.octet_length("text")).alias("key"), F.encode("text", "UTF-8").alias("data"))
+        "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.encode("text", "UTF-8").alias("data"))
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["start", "n", "at", "trigger", "phrase"]
         for batch in batches:
-            for key, data in zip(batch["key"], map(bytes, batch["data"])):
-                for first, n, trigger, _ in phrases(data, length):
-                    digest = [xxhash.xxh3_64_intdigest(data[a:a + m + length - 1]) for a, m in zip(first.tolist(), n.tolist())]
-                    yield pd.DataFrame({"key": key, "start": first, "n": n, "trigger": trigger,
-                                        "phrase": np.array(digest, np.uint64).view(np.int64)})
-
-    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, rows = [], 0
-        for part in batches:
-            held.append(part)
-            rows += len(part)
-            if rows >= 50_000:
-                yield pd.concat(held)
-                held, rows = [], 0
-        if held:
-            yield pd.concat(held)
+            found = [(key, part) for key, data in zip(batch["key"], batch["data"]) for part in phrases(bytes(data), length)]
+            if found:
+                columns = dict(zip(names, map(np.concatenate, zip(*(part for _, part in found)))))
+                yield pd.DataFrame({"key": np.repeat([k for k, _ in found], [len(p[0]) for _, p in found]), **columns})
 
     parsed = stored(texts.select("key", "data").mapInPandas(
-        lambda b: joined(parse(b)), "key long, start int, n int, trigger long, phrase long"))
+        parse, "key long, start int, n short, at short, trigger long, phrase long"))
     shared = parsed.groupBy("trigger").agg(F.count("*").alias("times")).where("times > 1").select("trigger")
     parsed = stored(parsed.join(shared, "trigger"))
 
     dictionary = stored(parsed.groupBy("trigger", "phrase").agg(
-        F.count("*").alias("times"), F.max("key").alias("key"), F.max_by("start", "key").alias("start")))
+        F.count("*").alias("times"), F.max("key").alias("key"), F.max_by("start", "key").alias("start"),
+        F.max("n").alias("n"), F.max("at").alias("at")))
     whole = parsed.join(dictionary.where("times > 1").select("trigger", "phrase"), ["trigger", "phrase"]).select(
         "key", "start", "n")
 
-    # One occurrence of each phrase that shares its trigger with another phrase.
-    mixed = dictionary.groupBy("trigger").agg(F.count("*").alias("kinds")).where("kinds > 1").select("trigger")
-    compared = (dictionary.join(mixed, "trigger").groupBy("key").agg(F.collect_set("start").alias("starts")))
+    # One occurrence, with its bytes, of each phrase that shares its trigger with another phrase.
+    several = dictionary.groupBy("trigger").agg(F.count("*").alias("kinds")).where("kinds > 1").select("trigger")
+    wanted = dictionary.join(several, "trigger").groupBy("key").agg(F.collect_set(F.struct("start", "n", "at")).alias("p"))
+    bytes_of = lambda p: F.substring("data", p.start + 1, p.n + length - 1).alias("data")
+    compared = stored(texts.join(wanted, "key").select("key", F.inline(F.transform(
+        "p", lambda p: F.struct(p.start.alias("start"), p.n.alias("n"), p.at.alias("at"), bytes_of(p))))))
+
+    cells = stored(compared.mapInPandas(
+        lambda batches: (runs(b, length) for b in batches if len(b)),
+        "key long, phrase int, start int, n short, core long, run long"))
+    kinds = stored(cells.groupBy("core", "run").agg(
+        F.count("*").alias("times"), F.max("key").alias("key"), F.max_by(F.struct("phrase", "start", "n"), "key").alias("r"))
+        .select("core", "run", "times", "key", "r.*"))
+    again = cells.join(kinds.where("times > 1").select("core", "run"), ["core", "run"]).select("key", "start", "n")
+
+    several = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
+    open_runs = kinds.join(several, "core").groupBy("key", F.col("phrase").alias("start")).agg(
+        F.collect_set(F.struct(F.col("start").alias("first"), F.col("n").alias("many"))).alias("runs"))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, data, starts in zip(batch["key"], map(bytes, batch["data"]), batch["starts"]):
-                for first, n, trigger, place in phrases(data, length):
-                    for k in np.nonzero(np.isin(first, starts))[0]:
-                        a, m = int(first[k]), int(n[k])
-                        yield pd.DataFrame({
-                            "key": key, "start": np.arange(a, a + m), "trigger": trigger[k],
-                            "window": rolling(np.frombuffer(data, np.uint8)[a:a + m + length - 1], length).view(np.int64)})
-
-    seen = stored(texts.select("key", "data").join(compared, "key").mapInPandas(
-        lambda b: joined(windows(b)), "key long, start int, trigger long, window long"))
-    at = F.xxhash64("key", "start")
-    again = seen.groupBy("trigger", "window").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a <> b")
-    single = seen.join(again.select("trigger", "window"), ["trigger", "window"]).select("key", "start", F.lit(1).alias("n"))
-    spans = whole.union(single).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+            rows = []
+            for key, start, data, wanted in zip(batch["key"], batch["start"], batch["data"], batch["runs"]):
+                strings, = rolling(np.frombuffer(data, np.uint8), length)
+                at = np.concatenate([np.arange(r["first"], r["first"] + r["many"]) for r in wanted])
+                rows.append((np.full(len(at), key), at, strings[at - start].view(np.int64)))
+            if rows:
+                yield pd.DataFrame(dict(zip(["key", "start", "window"], map(np.concatenate, zip(*rows)))))
+
+    seen = stored(compared.join(open_runs, ["key", "start"]).select("key", "start", "data", "runs").mapInPandas(
+        windows, "key long, start int, window long"))
+    place = F.xxhash64("key", "start")
+    repeated = seen.groupBy("window").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("window")
+    single = seen.join(repeated, "window").select("key", "start", F.lit(1).cast("short").alias("n"))
+    spans = whole.union(again).union(single).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def remove(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
