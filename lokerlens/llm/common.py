@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The text's words, in order."""
     return F.array_remove(F.split(text, SPACE), "")
+
+
+def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of each pair of hashes."""
+    with np.errstate(over="ignore"):
+        out = a * np.uint64(0x9E3779B97F4A7C15)
+        out += b
+        out ^= out >> np.uint64(32)
+        out *= np.uint64(0xD6E8FEB86659FD93)
+        out ^= out >> np.uint64(29)
+        return out

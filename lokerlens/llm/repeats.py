@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.llm.common import stored
+from lokerlens.llm.common import mixed, stored
 
 TRIGGER = 32
 RUN = 16
@@ -27,17 +27,6 @@ PLACE = np.uint64(2 ** 24 - 1)
 AT_ONCE = 2 ** 17
 
 
-def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """A hash of each pair of hashes."""
-    with np.errstate(over="ignore"):
-        out = a * np.uint64(0x9E3779B97F4A7C15)
-        out += b
-        out ^= out >> np.uint64(32)
-        out *= np.uint64(0xD6E8FEB86659FD93)
-        out ^= out >> np.uint64(29)
-        return out
-
-
 def rolling(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
     """For each of the ascending ``lengths``, a hash of every string that long:
     that of two strings, each a power of two long, that cover it."""

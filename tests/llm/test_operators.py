@@ -98,6 +98,20 @@ def test_shared_passages(spark):
     assert found[0][0].first_word <= 95 and found[0][0].n_words >= 100
 
 
+def test_passages_of_common_sentences(spark):
+    sentences = [prose(200 + i, 14) for i in range(6)]
+    whole = " ".join(sentences)
+    texts = [f"{prose(1, 40)} {whole}", f"{whole} {prose(2, 40)}"]
+    texts += [f"{prose(300 + i, 30)} {sentences[i % 6]} {prose(400 + i, 30)}" for i in range(60)]
+    found = {r.doc_id: r.passages for r in passages.shared_passages(docs(spark, texts)).collect()}
+    assert set(found) == {0, 1} and found[1][0].n_words >= 84
+
+
+def test_passages_of_one_repeated_word(spark):
+    texts = [f"{prose(1, 40)} {'ha ' * 400}", f"{'ha ' * 410} {prose(2, 40)}", prose(3, 90)]
+    assert {r.doc_id for r in passages.shared_passages(docs(spark, texts)).collect()} == {0, 1}
+
+
 def test_patterns_bring_in_other_identifiers(spark):
     texts = [f"contact user{i}@mail.example today" for i in range(20)] + ["contact ext55301 today", "room 12 is free"]
     found = {r.doc_id: [s.value for s in r.induced] for r in pii.personal_data(docs(spark, texts)).collect()}
