@@ -154,13 +154,20 @@ def _normalize_company(c) -> F.Column:
     return F.regexp_replace(t, r"\s+tbk$", "")
 
 
+def _title_words(c) -> F.Column:
+    """The title's different words, sorted, without an English plural's s."""
+    singular = F.regexp_replace(_normalize_name(c), r"(?<=\w{3}[^s\s])s\b", "")
+    return F.array_join(F.array_sort(F.array_distinct(F.split(singular, r"\s+"))), " ")
+
+
 def cross_platform_duplicates(cleaned: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Cluster postings of the same job across boards.
 
     Two postings are linked when their normalised title and company (case,
-    padding, punctuation and the PT/CV/Tbk affixes ignored) and their
-    analysis city are equal and their dates are at most ``max_gap_days``
-    apart; clusters are the transitive closure of those links. Within a
+    padding, punctuation, word order, plurals and the PT/CV/Tbk affixes
+    ignored) and their analysis city, or the location itself where it is none
+    of the listed cities, are equal and their dates are at most
+    ``max_gap_days`` apart; postings without a title or company link to none; clusters are the transitive closure of those links. Within a
     block of equal title, company and city, the closure is a run of dates
     with no gap above the limit, so it is found on the block's distinct
     dates (bounded by the calendar, however many rows share them) and then
@@ -171,10 +178,13 @@ def cross_platform_duplicates(cleaned: DataFrame, max_gap_days: int = 7) -> Data
     """
     base = cleaned.select(
         "source_platform", "seq",
-        _normalize_name("job_title").alias("_t"), _normalize_company("company_name").alias("_c"),
-        city_analysis("location").alias("_city"),
+        _title_words("job_title").alias("_t"), _normalize_company("company_name").alias("_c"),
+        F.when(city_analysis("location") == "Lainnya", _normalize_name("location"))
+        .otherwise(city_analysis("location")).alias("_city"),
         F.try_to_date(F.col("posted_date"), "yyyy-MM-dd").alias("_d"))
-    block = F.sha2(F.concat_ws("\u0001", "_t", "_c", "_city"), 256)
+    known = (F.length("_t") > 0) & (F.length("_c") > 0)
+    alone = F.when(~F.coalesce(known, F.lit(False)), F.concat_ws(":", "source_platform", "seq"))
+    block = F.sha2(F.concat_ws("\u0001", "_t", "_c", "_city", alone), 256)
     base = base.withColumn("_block", block)
     dates = base.groupBy("_block", "_d").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_block").orderBy(F.col("_d").asc_nulls_first())

@@ -144,7 +144,7 @@ def karir_site_ingest(spark: SparkSession, folder: str, keyword: str = "",
     the API path yields no posting (or when ``force`` is set); otherwise an
     empty result."""
     fetches = _fetches(spark, folder)
-    if not force and not K.karir_postings(fetches).isEmpty():
+    if not force and not K.api_postings(fetches).isEmpty():
         return spark.createDataFrame([], SITE_POSTINGS_SCHEMA)
     out_path = _new_table(spark, "karir_postings", out_path)
     return _write(K.site_postings(fetches, keyword, target), out_path)

@@ -15,7 +15,7 @@ def halves(spark, folder):
     lower, upper = [], []
     for name in POSTINGS_TABLES:
         df = read_postings_table(spark, folder, name)
-        cut = df.select(F.percentile("seq", 0.4)).scalar()
+        cut = df.select(F.percentile_approx("seq", 0.4)).scalar()
         lower.append((name, df.filter(F.col("seq") <= cut)))
         upper.append((name, df.filter(F.col("seq") > cut)))
     return union_tagged(lower), union_tagged(upper)

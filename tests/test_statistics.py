@@ -82,3 +82,18 @@ def test_cross_platform_clusters_are_transitive(spark):
     chain = {got[("Glints", 1)].cluster_id, got[("LinkedIn", 1)].cluster_id, got[("Karir.com", 1)].cluster_id}
     assert len(chain) == 1 and got[("Glints", 1)].cluster_size == 3 and got[("Glints", 1)].cross_board
     assert got[("Glints", 2)].cluster_id not in chain and not got[("Glints", 2)].cross_board
+
+
+def test_cross_platform_links_need_a_company_and_a_place(spark):
+    # Made-up postings, the same on two boards but for the fields named here.
+    pairs = [("Data Analyst", "Data Analysts", "PT Maju", "Jakarta", "Jakarta", True),
+             ("Staff Admin", "Staff Admin", None, "Jakarta", "Jakarta", False),
+             ("Kasir", "Kasir", "PT Jaya", "Solo", "Padang", False),
+             ("Sopir", "Sopir", "PT Jaya", "Solo", "solo", True)]
+    rows = [(board, i, title, company, place, "2025-01-01")
+            for i, (a, b, company, here, there, _) in enumerate(pairs)
+            for board, title, place in (("Glints", a, here), ("LinkedIn", b, there))]
+    df = spark.createDataFrame(rows, "source_platform string, seq long, job_title string, company_name string, "
+                                     "location string, posted_date string")
+    got = {r.seq: r.cross_board for r in extras.cross_platform_duplicates(df).collect()}
+    assert got == {i: p[-1] for i, p in enumerate(pairs)}
