@@ -131,18 +131,18 @@ def derive_fields(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def clean(tagged: DataFrame, keep_source: bool = False) -> DataFrame:
+def clean(tagged: DataFrame, keep_source: bool = False, ids=("seq",)) -> DataFrame:
     """Cleaned postings from appended, tagged postings.
 
-    Drops exact repeats of the raw values (first in table then seq order),
-    trims and nulls placeholders, then derives the seven columns. With
+    Drops exact repeats of the raw values (first in table order, then by
+    ``ids``), trims and nulls placeholders, then derives the seven columns. With
     ``keep_source`` the source_table and table_order columns are kept.
     """
-    kept = dedupe_exact(tagged.select("source_table", "table_order", "seq",
-                                      *POSTING_FIELDS))
+    kept = dedupe_exact(tagged.select("source_table", "table_order", *ids, *POSTING_FIELDS),
+                        order=("table_order", *ids))
     out = derive_fields(trim_and_null(kept))
     extra = ["source_table", "table_order"] if keep_source else []
-    return out.select(*extra, *CLEANED_COLUMNS)
+    return out.select(*extra, *ids, *[c for c in CLEANED_COLUMNS if c != "seq"])
 
 
 def city_analysis(c="location") -> Column:

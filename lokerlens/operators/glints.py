@@ -26,6 +26,8 @@ LISTING_PAGE_SCHEMA = ("struct<props:struct<pageProps:struct<initialJobs:"
 # Section markers that start the responsibilities of a description.
 RESPONSIBILITY_MARKERS = ["tanggung jawab", "job description", "jobdesc", "job desk",
                           "deskripsi pekerjaan", "uraian tugas"]
+# Section markers that start the requirements.
+REQUIREMENT_MARKERS = ["kualifikasi", "persyaratan", "requirement", "qualification", "must have"]
 
 
 def hierarchy_location(loc: Column) -> Column:
@@ -125,7 +127,17 @@ def section_items(texts: Column, markers=RESPONSIBILITY_MARKERS) -> Column:
 
 
 def responsibilities(fetches: DataFrame) -> DataFrame:
-    """Responsibilities section of each Glints detail page.
+    """Responsibilities section of each Glints detail page."""
+    return section(fetches, RESPONSIBILITY_MARKERS, "job_responsibilities")
+
+
+def requirements(fetches: DataFrame) -> DataFrame:
+    """Requirements section of each Glints detail page."""
+    return section(fetches, REQUIREMENT_MARKERS, "job_requirements")
+
+
+def section(fetches: DataFrame, markers: list[str], name: str) -> DataFrame:
+    """The section of each Glints detail page that the markers start, as ``name``.
 
     The description is the JSON string at apolloCache['Job:<id>'] of the
     page's __NEXT_DATA__, the id being the URL's last path segment; a
@@ -141,7 +153,7 @@ def responsibilities(fetches: DataFrame) -> DataFrame:
     blocks = F.from_json(F.when(json_kind(desc) == "OBJECT", desc), DESCRIPTION_SCHEMA)["blocks"]
     texts = F.transform(blocks, lambda b: b["text"])
     return details.select("fetch_seq", "job_id",
-                          F.coalesce(section_items(texts), F.lit("")).alias("job_responsibilities"))
+                          F.coalesce(section_items(texts, markers), F.lit("")).alias(name))
 
 
 def ok_details(fetches: DataFrame) -> DataFrame:

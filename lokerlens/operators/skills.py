@@ -46,6 +46,11 @@ def skill_flags(cleaned: DataFrame, families=presets.SALARY_FAMILIES) -> DataFra
         "source_platform", "seq", "skill", "flag")
 
 
+def lexicon_skills(text: Column, hard=presets.MAIN_HARD_SKILLS, soft=presets.MAIN_SOFT_SKILLS) -> Column:
+    """The distinct lexicon skills among the tokens of lower-cased text."""
+    return F.array_intersect(tokens(text), F.array(*[F.lit(w) for w in dict.fromkeys(hard + soft)]))
+
+
 def skill_mentions(cleaned: DataFrame, hard=presets.MAIN_HARD_SKILLS,
                    soft=presets.MAIN_SOFT_SKILLS) -> DataFrame:
     """One row per cleaned posting and distinct lexicon skill in its
@@ -54,8 +59,7 @@ def skill_mentions(cleaned: DataFrame, hard=presets.MAIN_HARD_SKILLS,
     Tokens are runs of a-z 0-9 + # . / between word boundaries, so 'c++'
     gives 'c' and 'node.js' stays whole. Postings without a skill drop out.
     """
-    lexicon = F.array(*[F.lit(w) for w in list(dict.fromkeys(hard + soft))])
-    found = F.array_intersect(tokens(F.lower(F.col("job_requirements"))), lexicon)
+    found = lexicon_skills(F.lower(F.col("job_requirements")), hard, soft)
     return (cleaned.select("source_platform", "seq", "experience_group", "education_min",
                            F.explode(found).alias("skill"))
             .withColumn("skill_type", F.when(F.col("skill").isin(hard), F.lit("Hard Skill"))

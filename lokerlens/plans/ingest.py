@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import infer_education as infer_education_expr
 from ..functions.labels import infer_salary as infer_salary_expr
 from ..functions.labels import relative_date as relative_date_expr
+from ..operators import collection as C
 from ..operators import glints as G
 from ..operators import karir as K
 from ..operators import linkedin as L
@@ -65,6 +66,11 @@ def glints_responsibilities(spark: SparkSession, folder: str) -> DataFrame:
     return G.responsibilities(_fetches(spark, folder))
 
 
+def glints_requirements(spark: SparkSession, folder: str) -> DataFrame:
+    """Requirements section of each Glints detail page."""
+    return G.requirements(_fetches(spark, folder))
+
+
 def dedupe_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """First Glints listing item per job id across listing pages."""
     items = G.listing_items(_fetches(spark, folder))
@@ -147,7 +153,7 @@ def karir_site_ingest(spark: SparkSession, folder: str, keyword: str = "",
     if not force and not K.api_postings(fetches).isEmpty():
         return spark.createDataFrame([], SITE_POSTINGS_SCHEMA)
     out_path = _new_table(spark, "karir_postings", out_path)
-    return _write(K.site_postings(fetches, keyword, target), out_path)
+    return _write(K.site_postings(fetches, keyword, target), out_path).drop("fetch_seq")
 
 
 # LinkedIn ----------------------------------------------------------------------------
@@ -205,6 +211,30 @@ def linkedin_ingest(spark: SparkSession, folder: str, min_filled: int = 8,
     return _write(L.linkedin_postings(_fetches(spark, folder), min_filled), out_path)
 
 
+# Health of the collection --------------------------------------------------------------
+
+def _boards(fetches: DataFrame) -> list[DataFrame]:
+    """All three boards' postings, sparsely filled LinkedIn ones included."""
+    return [G.glints_postings(fetches), L.linkedin_postings(fetches, 0), K.karir_postings(fetches)]
+
+
+def detail_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Known postings whose detail page still has to be fetched."""
+    return C.detail_backlog(_fetches(spark, folder))
+
+
+def collection_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages, failures and postings per board and day."""
+    fetches = _fetches(spark, folder)
+    return C.collection_yield(fetches, _boards(fetches))
+
+
+def posting_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Age of the postings of each board when their page was fetched."""
+    fetches = _fetches(spark, folder)
+    return C.posting_freshness(fetches, _boards(fetches))
+
+
 # Per-field views over both item kinds -------------------------------------------------
 
 def _item_field(spark: SparkSession, folder: str, field: str, kinds=("glints", "karir")) -> DataFrame:

@@ -9,16 +9,23 @@ reports read Parquet instead of re-cleaning, then write each report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import extras as X
+from ..operators import market as M
 from ..operators import reports as R
+from ..operators.clean import clean
 from ..operators.clean import city_analysis as city_analysis_expr
 from ..operators.clean import city_dashboard as city_dashboard_expr
+from ..operators.karir import site_postings
 from ..operators.skills import skill_flags as skill_flags_op
 from ..operators.skills import skill_mentions as skill_mentions_op
 from ..operators.skills import token_frequency as token_frequency_op
 from ..session import output_dir
+from ..sources.files import export_csv
 from ..sources.sinks import new_run_id, write_parquet, write_parquet_tables
+from ..sources.tables import read_fetches, union_tagged
+from . import ingest
 from .cleaning import cleaned_postings, run_clean_postings
 
 
@@ -240,6 +247,36 @@ def cross_platform_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return X.cross_platform_duplicates(_cleaned(spark, folder))
 
 
+def skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings that ask for both skills of each pair."""
+    return M.skill_cooccurrence(_cleaned(spark, folder))
+
+
+def skill_lexicon_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed skill names that the skill lexicon never finds."""
+    return M.skill_lexicon_gaps(_cleaned(spark, folder))
+
+
+def salary_by_company_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary per band of company posting volume."""
+    return M.salary_by_company_size(_cleaned(spark, folder))
+
+
+def title_normalisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings and spellings per normalised job title."""
+    return M.title_normalisation(_cleaned(spark, folder))
+
+
+def salary_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated salary of every posting; shows the error on salaries hidden
+    from the fit. The inputs are stored once, since fitting reads them often."""
+    base = _job_dir(spark, "salary_estimate")
+    features = _write(M.salary_features(_cleaned(spark, folder)), f"{base}/features")
+    estimates = _write(M.salary_estimate(features), f"{base}/estimates")
+    M.estimate_error(estimates).show()
+    return estimates
+
+
 # Composite report jobs -----------------------------------------------------
 
 def _job_dir(spark: SparkSession, job: str) -> str:
@@ -247,61 +284,119 @@ def _job_dir(spark: SparkSession, job: str) -> str:
     return f"{output_dir(spark)}/{job}/{new_run_id()}"
 
 
-def _stored_cleaned(spark: SparkSession, folder: str, base: str) -> DataFrame:
-    return run_clean_postings(spark, folder, f"{base}/cleaned", verbose=False)
+def _stored_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """The shared cleaned table: a new version, or the newest stored one where
+    a source is missing."""
+    return run_clean_postings(spark, folder, f"{output_dir(spark)}/cleaned", verbose=False)
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
     return write_parquet(df, path)
 
 
+def salary_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """The three salary reports by name."""
+    return {"salary_vs_skill": R.skill_premium(cleaned),
+            "salary_by_experience": R.salary_by_experience(cleaned),
+            "salary_by_education": R.salary_by_education(cleaned)}
+
+
+def skill_tables(mentions: DataFrame) -> dict[str, DataFrame]:
+    """The three reports on skill categories by name."""
+    return {"skill_vs_experience": R.skill_vs_experience(mentions),
+            "skill_vs_education": R.skill_vs_education(mentions),
+            "hardsoft_ratio_by_experience": R.hard_soft_ratio(mentions)}
+
+
+def city_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """The three geography reports by name."""
+    return {"jobs_per_city": R.jobs_per_city(cleaned),
+            "skill_by_city": R.top_skills_by_city(cleaned),
+            "salary_by_city": R.salary_by_city(cleaned)}
+
+
+def _publish(tables: dict[str, DataFrame], base: str) -> dict[str, DataFrame]:
+    """Write the tables under ``base`` and return them as stored, by name."""
+    stored = write_parquet_tables({f"{base}/{name}": df for name, df in tables.items()})
+    return {name: stored[f"{base}/{name}"] for name in tables}
+
+
 def salary_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write salary_vs_skill, salary_by_experience and salary_by_education;
     show the ten largest premiums; return the premium rows."""
-    base = _job_dir(spark, "salary_report")
-    cleaned = _stored_cleaned(spark, folder, base)
-    stored = write_parquet_tables({
-        f"{base}/salary_vs_skill": R.skill_premium(cleaned),
-        f"{base}/salary_by_experience": R.salary_by_experience(cleaned),
-        f"{base}/salary_by_education": R.salary_by_education(cleaned)})
-    premium = stored[f"{base}/salary_vs_skill"]
-    R.top_premiums(premium).show(truncate=False)
-    return premium
+    stored = _publish(salary_tables(_stored_cleaned(spark, folder)), _job_dir(spark, "salary_report"))
+    R.top_premiums(stored["salary_vs_skill"]).show(truncate=False)
+    return stored["salary_vs_skill"]
 
 
 def skill_category_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the two skill crosstabs and the hard/soft mix; show the top
     skills per experience group and per education level; return the mix."""
     base = _job_dir(spark, "skill_category_report")
-    cleaned = _stored_cleaned(spark, folder, base)
-    mentions = _write(skill_mentions_op(cleaned), f"{base}/skill_mentions")
-    stored = write_parquet_tables({
-        f"{base}/skill_vs_experience": R.skill_vs_experience(mentions),
-        f"{base}/skill_vs_education": R.skill_vs_education(mentions),
-        f"{base}/hardsoft_ratio_by_experience": R.hard_soft_ratio(mentions)})
-    ratio = stored[f"{base}/hardsoft_ratio_by_experience"]
+    mentions = _write(skill_mentions_op(_stored_cleaned(spark, folder)), f"{base}/skill_mentions")
+    stored = _publish(skill_tables(mentions), base)
     R.top_skills_by_experience(mentions).show(40, truncate=False)
     R.top_skills_by_education(mentions).show(40, truncate=False)
-    return ratio
+    return stored["hardsoft_ratio_by_experience"]
 
 
 def geographic_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write jobs_per_city, skill_by_city and salary_by_city; return the
     postings per city."""
-    base = _job_dir(spark, "geographic_report")
-    cleaned = _stored_cleaned(spark, folder, base)
-    stored = write_parquet_tables({
-        f"{base}/jobs_per_city": R.jobs_per_city(cleaned),
-        f"{base}/skill_by_city": R.top_skills_by_city(cleaned),
-        f"{base}/salary_by_city": R.salary_by_city(cleaned)})
-    return stored[f"{base}/jobs_per_city"]
+    return _publish(city_tables(_stored_cleaned(spark, folder)), _job_dir(spark, "geographic_report"))["jobs_per_city"]
+
+
+def reports_csv_export(spark: SparkSession, folder: str, min_salaried: int = 3) -> DataFrame:
+    """Export the cleaned table and the nine reports as CSV.
+
+    Everything is computed from the stored cleaned table. Shows the salaries of
+    cities with at least ``min_salaried`` salaried postings. Returns what the
+    exports hold when read back: one row per report row and number, and the
+    record count of jobs_cleaned.
+    """
+    base = _job_dir(spark, "reports_csv_export")
+    cleaned = _stored_cleaned(spark, folder)
+    mentions = _write(skill_mentions_op(cleaned), f"{base}/skill_mentions")
+    tables = salary_tables(cleaned) | skill_tables(mentions) | city_tables(cleaned)
+    exports = {name: export_csv(df, f"{base}/{name}.csv") for name, df in ({"jobs_cleaned": cleaned} | tables).items()}
+    exports["salary_by_city"].where(F.col("jumlah") >= min_salaried).show(100, truncate=False)
+    total = exports.pop("jobs_cleaned").agg(F.count(F.lit(1)).cast("double").alias("rows"))
+    out = total.select(F.lit("jobs_cleaned").alias("report"), F.lit("").alias("name"), F.lit("").alias("detail"),
+                       F.lit("rows").alias("measure"), F.col("rows").alias("value"))
+    for report, df in exports.items():
+        name, *detail = [c for c, kind in df.dtypes if kind == "string"]
+        numbers = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                            for c, kind in df.dtypes if kind != "string"])
+        out = out.union(df.select(F.lit(report), name, F.col(detail[0]) if detail else F.lit(""), F.inline(numbers)))
+    return out
+
+
+def landing_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """From landed fetches to published reports: collect the three boards,
+    clean their postings, write the nine reports; returns the cleaned postings.
+
+    Each posting keeps the fetch and position that it came from. Karir.com
+    postings come from its site where the API gives none.
+    """
+    base = _job_dir(spark, "landing_to_reports")
+    glints, linkedin = ingest.glints_ingest(spark, folder), ingest.linkedin_ingest(spark, folder)
+    karir = ingest.karir_api_ingest(spark, folder)
+    if karir.isEmpty():
+        site = write_parquet(site_postings(read_fetches(spark, folder)), f"{base}/karir_site_postings")
+        karir = site.withColumnRenamed("ordinal", "position").drop("url")
+    landed = union_tagged([("glints", glints), ("linkedin", linkedin), ("karir", karir)])
+    cleaned = _write(clean(landed, ids=("fetch_seq", "position")), f"{base}/cleaned")
+    postings = cleaned.withColumnRenamed("fetch_seq", "seq")
+    mentions = _write(skill_mentions_op(postings), f"{base}/skill_mentions")
+    _publish(salary_tables(postings) | skill_tables(mentions) | city_tables(postings), base)
+    return cleaned
 
 
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the cleaned table: write the value counts of four columns and the
     token counts, show the top titles and exploration terms; return the profile."""
     base = _job_dir(spark, "exploration_report")
-    cleaned = _stored_cleaned(spark, folder, base)
+    cleaned = _stored_cleaned(spark, folder)
     profile = _write(R.column_profile(cleaned), f"{base}/column_profile")
     for c in ("education_req", "experience_level", "job_type", "source_platform"):
         _write(R.value_counts(cleaned, c), f"{base}/value_counts_{c}")
@@ -316,7 +411,7 @@ def chart_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the numbers behind the eight static charts; return an index of
     the written tables with their row counts."""
     base = _job_dir(spark, "chart_tables")
-    cleaned = _stored_cleaned(spark, folder, base)
+    cleaned = _stored_cleaned(spark, folder)
     freq = token_frequency_op(cleaned)
     tables = {
         "top_terms_main": R.top_terms(freq, R.presets.MAIN_HARD_SKILLS,
@@ -336,7 +431,7 @@ def chart_tables(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dashboard's tables; return an index of them with row counts."""
     base = _job_dir(spark, "dashboard_tables")
-    cleaned = _stored_cleaned(spark, folder, base)
+    cleaned = _stored_cleaned(spark, folder)
     tables = {
         "overview_kpis": R.overview_kpis(cleaned),
         "skill_demand": R.skill_demand(cleaned),

@@ -60,10 +60,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession) -> str:
     """Root folder for tables that jobs write.
 
-    Taken from spark.lokerlens.outputDir, else a subfolder of the shared
-    checkpoint folder.
+    Taken from spark.lokerlens.outputDir, else a subfolder of the folder that
+    spark.checkpoint.dir names, where later sessions find it again.
     """
     value = spark.conf.get(OUTPUT_DIR_CONF, None)
     if value:
         return value.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/lokerlens-output"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return shared.rstrip("/") + "/lokerlens-output"

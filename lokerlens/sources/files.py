@@ -44,6 +44,13 @@ def read_postings_csv(spark: SparkSession, path: str, schema=POSTINGS_SCHEMA,
                            .otherwise(F.col(c)) for c in text_cols})
 
 
+def export_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write any flat table as header CSV to the new folder ``path`` and return
+    what it holds when read back with the same columns."""
+    write_postings_csv(df, path, df.columns)
+    return read_postings_csv(df.sparkSession, path, df.schema)
+
+
 def write_postings_json(df: DataFrame, path: str, columns=None) -> None:
     """Write postings as UTF-8 JSON Lines to the new folder ``path``; every
     field present, null as null."""
