@@ -145,12 +145,12 @@ def json_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 def karir_site_ingest(spark: SparkSession, folder: str, keyword: str = "",
                       target: int | None = None, out_path: str | None = None,
-                      force: bool = False) -> DataFrame:
-    """Fallback collection from sitemaps and posting pages, used only when
-    the API path yields no posting (or when ``force`` is set); otherwise an
-    empty result."""
+                      use_api: bool = False) -> DataFrame:
+    """Karir.com postings from sitemaps and posting pages, written to a new
+    folder. With ``use_api`` they are the fallback of the API: the result is
+    empty where the API yields any posting."""
     fetches = _fetches(spark, folder)
-    if not force and not K.api_postings(fetches).isEmpty():
+    if use_api and not K.api_postings(fetches).isEmpty():
         return spark.createDataFrame([], SITE_POSTINGS_SCHEMA)
     out_path = _new_table(spark, "karir_postings", out_path)
     return _write(K.site_postings(fetches, keyword, target), out_path).drop("fetch_seq")

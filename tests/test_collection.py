@@ -48,7 +48,8 @@ def test_flow_takes_the_site_where_the_api_gives_nothing(spark, sf001, scratch):
     read_fetches(spark, sf001).where("source = 'karir' and kind <> 'api'").write.parquet(f"{scratch}/fetches.parquet")
     site = reports.landing_to_reports(spark, scratch)
     assert site.columns == whole.columns
-    assert site.count() == ingest.karir_site_ingest(spark, scratch).count() > 0
+    assert site.count() == ingest.karir_site_ingest(spark, scratch, use_api=True).count() > 0
+    assert ingest.karir_site_ingest(spark, sf001, use_api=True).isEmpty()
 
 
 def test_csv_export_equals_the_reports(spark, sf0001, scratch):
