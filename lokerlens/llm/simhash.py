@@ -68,13 +68,14 @@ def distance(a: Column, b: Column) -> Column:
 
 def local_links(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """Links that join the members of a bucket just as all its close pairs would."""
-    left, links = members, []
+    # Of a signed number, bitwise_count counts the bits of its absolute value.
+    left, links = members.view(np.uint64), []
     while len(left):
         group, at = [left[0]], 0
         left = left[1:]
         while at < len(group):
             near = np.bitwise_count(left ^ group[at]) <= radius
-            links += [(int(group[at]), int(x)) for x in left[near]]
+            links += [(int(group[at].view(np.int64)), int(x)) for x in left[near].view(np.int64)]
             group += list(left[near])
             left, at = left[~near], at + 1
     return links

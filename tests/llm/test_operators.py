@@ -45,19 +45,24 @@ def test_fingerprint_groups(spark, radius, in_one_task):
     pick = random.Random(radius)
     prints = [0]
     for _ in range(150):
-        near = pick.choice(prints) if pick.random() < 0.7 else pick.getrandbits(63)
-        prints.append(near ^ sum(1 << b for b in pick.sample(range(63), pick.randint(0, radius + 1))))
-    prints = sorted(set(prints))
+        near = pick.choice(prints) if pick.random() < 0.7 else pick.getrandbits(64)
+        prints.append(near ^ sum(1 << b for b in pick.sample(range(64), pick.randint(0, radius + 1))))
+    prints = sorted({p - (p >> 63 << 64) for p in prints})
     found = connected_components(simhash.fingerprint_links(
         spark.createDataFrame([(p,) for p in prints], "f long"), radius, in_one_task))
     found = {r.node: r.root for r in found.collect()}
     root = {p: p for p in prints}
     for _ in prints:
         for a in prints:
-            root[a] = min(root[b] for b in prints if (a ^ b).bit_count() <= radius)
+            root[a] = min(root[b] for b in prints if ((a ^ b) % 2 ** 64).bit_count() <= radius)
     assert {p: found.get(p, p) for p in prints} == root
 
 
+def test_links_across_the_sign_bit():
+    members = np.array([-2 ** 63 + 1, -2 ** 63 + 2, 0])
+    assert {x for link in simhash.local_links(members, 2) for x in link} == set(members.tolist())
+
+
 def test_repeats_by_brute_force(spark):
     pick, base = random.Random(5), [prose(k, 80) for k in range(4)]
     texts = ["".join(pick.choice(base)[a:a + pick.randint(50, 400)] for a in pick.sample(range(300), 3)) for _ in range(25)]
