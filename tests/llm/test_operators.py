@@ -117,6 +117,14 @@ def test_passages_of_one_repeated_word(spark):
     assert {r.doc_id for r in passages.shared_passages(docs(spark, texts)).collect()} == {0, 1}
 
 
+def test_a_span_shared_with_many_texts_is_listed_once(spark):
+    found = spark.range(5000).selectExpr("id pair", "id + 1 key", "0L other", "3 a", "7 b", "60 a_end", "64 b_end")
+    sides, spans = passages.sides_and_spans(found)
+    [listed] = spans.where("key = 0").first().spans
+    assert (listed.start, listed.end, len(listed.parts)) == (7, 64, passages.PARTS)
+    assert sides.count() == 10_000
+
+
 def test_patterns_bring_in_other_identifiers(spark):
     texts = [f"contact user{i}@mail.example today" for i in range(20)] + ["contact ext55301 today", "room 12 is free"]
     found = {r.doc_id: [s.value for s in r.induced] for r in pii.personal_data(docs(spark, texts)).collect()}
