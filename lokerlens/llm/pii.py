@@ -23,8 +23,11 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
-#: A word that could be an identifier: it has a digit.
-CANDIDATE = r"(?:\G|(?<![^\x20\x09-\x0D]))[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+#: A word that could be an identifier: it has a digit, an @ or _ before
+#: something, a dot between letters or a capital after a small letter. Every
+#: known format has a digit or an @, so all its occurrences are candidates.
+CANDIDATE = (r"(?:\G|(?<![^\x20\x09-\x0D]))[^\x20\x09-\x0D]*?"
+             r"(?:[0-9]|@[^\x20\x09-\x0D]|_\p{L}|\p{L}\.\p{L}|\p{Ll}\p{Lu})[^\x20\x09-\x0D]*+")
 
 
 def no_spans() -> Column:
@@ -126,9 +129,16 @@ def personal_data(docs: DataFrame, rounds: int = 2, least_values: int = 5, trust
 
     def candidates(x: Column, spans: Column) -> Column:
         gaps = F.split(x, CANDIDATE, -1)
+
+        def lead(found: Column, g: Column, i: Column) -> Column:
+            """What stands before a candidate; another one counts if it could be a plain word, such as WhatsApp."""
+            last = F.get(found, i - 1)["value"]
+            return F.concat(F.when(~last.rlike("[0-9@]"), last).otherwise(""), g[i])
+
         return bind(matches(x, CANDIDATE), lambda found: bind(gaps, lambda g: F.transform(found, lambda m, i: F.struct(
-            F.lower(F.regexp_extract(F.right(g[i], F.lit(60)), r"([^\x20\x09-\x0D]+)[\x20\t]+$", 1)).alias("before"),
-            m.value.alias("value"), m.start.alias("start"), m.end.alias("end"),
+            F.lower(F.regexp_extract(F.right(lead(found, g, i), F.lit(60)), r"([^\x20\x09-\x0D]+)[\x20\t]+$", 1)).alias("before"),
+            F.coalesce(F.get(F.filter(spans, lambda s: s.start.between(m.start, m.end - 1)), F.lit(0)).value, m.value)
+            .alias("value"), m.start.alias("start"), m.end.alias("end"),
             F.exists(spans, lambda s: (s.start < m.end) & (m.start < s.end)).alias("seed")))))
 
     rows = stored(documents(docs).select("doc_id", "text", known_formats(text).alias("known")).select(

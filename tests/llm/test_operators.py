@@ -125,6 +125,15 @@ def test_a_span_shared_with_many_texts_is_listed_once(spark):
     assert sides.count() == 10_000
 
 
+def test_identifiers_without_digits(spark):
+    names = [f"{a}.{b}" for a in ("jane", "john", "kim", "lee") for b in ("doe", "roe", "poe", "low", "moe")]
+    texts = [f"contact {name}@mail.example today" for name in names]
+    texts += [f"WhatsApp +49 30 55501{i:02} today" for i in range(20)]
+    texts += ["contact ext55301 today", "contact @ann_roe today", "WhatsApp ann_roe today", "contact us today"]
+    found = {r.doc_id: [s.value for s in r.induced] for r in pii.personal_data(docs(spark, texts)).collect()}
+    assert [found[i] for i in range(40, 44)] == [["ext55301"], ["@ann_roe"], ["ann_roe"], []]
+
+
 def test_patterns_bring_in_other_identifiers(spark):
     texts = [f"contact user{i}@mail.example today" for i in range(20)] + ["contact ext55301 today", "room 12 is free"]
     found = {r.doc_id: [s.value for s in r.induced] for r in pii.personal_data(docs(spark, texts)).collect()}
