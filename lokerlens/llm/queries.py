@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lokerlens.llm import bpe, classlm, decontaminate, passages, pii, quality, repeats, simhash, toxicity
+from lokerlens.llm import (bpe, centroids, classlm, decontaminate, minhash, passages, pii, quality, repeats, simhash,
+                           toxicity)
+from lokerlens.llm.common import stored
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -85,3 +87,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that share passages of 50 words or more with others, and where."""
     return passages.shared_passages(table(spark, folder, "documents"), least_words=50)
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies each document is in, by common shingles, and which one of it to keep."""
+    return minhash.near_duplicates(table(spark, folder, "documents"), shingle=5, alike=85).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster, with how tight that cluster and the whole clustering are."""
+    found = stored(centroids.clusters(table(spark, folder, "embeddings")))
+    # One row for each cluster.
+    tight = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return found.join(F.broadcast(tight), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
