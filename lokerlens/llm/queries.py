@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lokerlens.llm import (bpe, centroids, classlm, decontaminate, minhash, passages, pii, quality, repeats, simhash,
-                           toxicity)
+from lokerlens.llm import (bpe, centroids, classlm, decontaminate, minhash, passages, pii, quality, repeats, search,
+                           simhash, toxicity)
 from lokerlens.llm.common import stored
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -104,3 +104,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(F.broadcast(tight), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), limit=10)
