@@ -156,7 +156,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, alike: int = 85, in_one_t
                                            F.collect_set("part").alias("parts"))
                    .select("*", sign("text").alias("s")).select("key", "text", "least", "parts", "s.*"))
     found = families(texts.where("n_shingles > 0"), alike, in_one_task).withColumnRenamed("node", "key")
-    links = confirmed(found.join(texts.select("key", "text"), "key"), shingle, alike, cell_bytes)
+    # Families grow with the corpus, so none is small enough to be sent to every task.
+    whole = found.join(texts.select("key", "text").hint("shuffle_merge"), "key")
+    links = confirmed(whole, shingle, alike, cell_bytes)
     roots = connected_components(links).withColumnRenamed("node", "key")
     grouped = stored(texts.drop("text", "bands", "signature").join(roots, "key", "left")
                      .withColumn("root", F.coalesce("root", "key")))
