@@ -47,9 +47,9 @@ def experience_label(a: Column, b: Column) -> Column:
             .otherwise(F.concat(a, F.lit("-"), b, F.lit(" tahun"))))
 
 
-# An ISO 8601 calendar date, optionally followed by a time (hours, minutes,
+# An ISO 8601 calendar date, with or without dashes, optionally followed by a time (hours, minutes,
 # seconds and a fraction, each optional after the hour) and a UTC offset.
-ISO_DATETIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+ISO_DATETIME = (r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})"
                 r"(?:[T ](?:[01][0-9]|2[0-3])(?::?[0-5][0-9](?::?[0-5][0-9](?:[.,][0-9]+)?)?)?"
                 r"(?:[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9](?::?[0-5][0-9](?:\.[0-9]+)?)?)?)?)?$")
 
@@ -59,8 +59,8 @@ def absolute_date(c) -> Column:
     conversion; anything else (including impossible dates) gives ''."""
     c = col_of(c)
     t = F.replace(c, F.lit("Z"), F.lit("+00:00"))
-    day = F.substring(t, 1, 10)
-    parsed = F.try_to_date(day, "yyyy-MM-dd")
+    day = F.replace(F.regexp_extract(t, ISO_DATETIME, 0).substr(1, 10), F.lit("-"), F.lit("")).substr(1, 8)
+    parsed = F.try_to_date(day, "yyyyMMdd")
     ok = t.rlike(ISO_DATETIME) & parsed.isNotNull()
     return F.when(ok, F.date_format(parsed, "yyyy-MM-dd")).otherwise(F.lit(""))
 

@@ -38,19 +38,12 @@ def _ld_payloads(text: Column) -> Column:
             .otherwise(F.array().cast("array<string>")))
 
 
-def embedded_json(fetches: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per embedded JSON payload of each page, in page order.
-
-    The first ``__NEXT_DATA__`` script comes first when its content is a JSON
-    object; then every ``application/ld+json`` script, an array giving one
-    payload per object element. Columns: fetch_seq, payload_index, payload,
-    origin ('next_data' or 'json_ld') and the ``keep`` columns.
-    """
-    keep = keep or []
-    pages = (fetches.filter(F.col("body").isNotNull())
-             .select("fetch_seq", *keep,
-                     F.regexp_extract_all("body", F.lit(SCRIPT_ELEMENT), 1).alias("_attrs"),
-                     F.regexp_extract_all("body", F.lit(SCRIPT_ELEMENT), 2).alias("_texts")))
+def with_payloads(fetches: DataFrame, keep: list[str]) -> DataFrame:
+    """fetch_seq, the ``keep`` columns and ``_payloads``, the JSON payloads of
+    each page in page order; null for a page without a body."""
+    pages = fetches.select("fetch_seq", *keep,
+                           F.regexp_extract_all("body", F.lit(SCRIPT_ELEMENT), 1).alias("_attrs"),
+                           F.regexp_extract_all("body", F.lit(SCRIPT_ELEMENT), 2).alias("_texts"))
     scripts = F.transform("_attrs", lambda a, i: F.struct(
         a.alias("attrs"), strip_ws(F.col("_texts")[i]).alias("text")))
     pages = pages.withColumn("_scripts", scripts)
@@ -65,7 +58,20 @@ def embedded_json(fetches: DataFrame, keep: list[str] | None = None) -> DataFram
         lambda p: F.struct(p.alias("payload"), F.lit("json_ld").alias("origin")))))
     empty = F.array().cast("array<struct<payload:string,origin:string>>")
     payloads = F.concat(F.coalesce(next_part, empty), F.coalesce(ld_parts, empty))
-    return (pages.select("fetch_seq", *keep, F.posexplode(payloads).alias("payload_index", "_p"))
+    return pages.select("fetch_seq", *keep, F.when(F.col("_attrs").isNotNull(), payloads).alias("_payloads"))
+
+
+def embedded_json(fetches: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per embedded JSON payload of each page, in page order.
+
+    The first ``__NEXT_DATA__`` script comes first when its content is a JSON
+    object; then every ``application/ld+json`` script, an array giving one
+    payload per object element. Columns: fetch_seq, payload_index, payload,
+    origin ('next_data' or 'json_ld') and the ``keep`` columns.
+    """
+    keep = keep or []
+    return (with_payloads(fetches, keep)
+            .select("fetch_seq", *keep, F.posexplode("_payloads").alias("payload_index", "_p"))
             .select("fetch_seq", F.col("payload_index").cast("int"), F.col("_p.payload").alias("payload"),
                     F.col("_p.origin").alias("origin"), *keep))
 

@@ -214,25 +214,24 @@ def column_profile(cleaned: DataFrame) -> DataFrame:
     Duplicates are rows equal in every column but seq to an earlier row:
     the row count minus the number of distinct rows. Rows are grouped by a
     SHA-256 fingerprint of their values (null kept distinct from ''), so the
-    shuffle carries 64 characters per row instead of every text column, and
-    repeated rows combine before it.
+    shuffle carries 64 characters and the null counts per row instead of every
+    text column, and repeated rows combine before it. The input is read once.
     """
     cols = cleaned.columns
-    nulls = cleaned.agg(F.count(F.lit(1)).alias("_rows"),
-                        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}")
-                          for i, c in enumerate(cols)])
     others = [c for c in cols if c != "seq"]
     fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in others]),
                                    {"ignoreNullFields": "false"}), 256)
-    distinct_rows = cleaned.groupBy(fingerprint.alias("_fp")).agg(F.count(F.lit(1)).alias("_c"))
-    dups = distinct_rows.agg(F.sum(F.col("_c") - 1).alias("_dups"))
+    different = cleaned.groupBy(fingerprint.alias("_fp")).agg(
+        F.count(F.lit(1)).alias("_c"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+    totals = different.agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).alias("_rows"), F.count(F.lit(1)).alias("_different"),
+        *[F.coalesce(F.sum(f"_n{i}"), F.lit(0)).alias(f"_n{i}") for i in range(len(cols))])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
                               F.col(f"_n{i}").alias("null_count"))
                      for i, c in enumerate(cols)])
-    dup_value = F.coalesce(dups.scalar(), F.lit(0)).cast("bigint")
-    return nulls.select(F.inline(rows), F.col("_rows").alias("row_count")).select(
-        "column_name", F.col("null_count").cast("bigint"),
-        F.col("row_count").cast("bigint"), dup_value.alias("duplicate_rows"))
+    return totals.select(F.inline(rows), F.col("_rows").alias("row_count"),
+                         (F.col("_rows") - F.col("_different")).alias("duplicate_rows"))
 
 
 def top_titles(cleaned: DataFrame, k: int = 10) -> DataFrame:

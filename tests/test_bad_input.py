@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lokerlens.functions.jsonwalk import nested_experience, written_objects
-from lokerlens.functions.labels import relative_date
+from lokerlens.functions.labels import absolute_date, relative_date
 from lokerlens.functions.pagetree import detail_parts, listing_cards
 from lokerlens.operators.pages import embedded_json, json_kind
 from lokerlens.sources.tables import source_fallback
@@ -52,3 +52,24 @@ def test_unreadable_source_falls_back_to_the_stored_table(spark, sf0001, scratch
         bad.write("not parquet")
     found = source_fallback(spark, scratch, f"{scratch}/cleaned")
     assert found.count() == spark.read.parquet(f"{scratch}/cleaned").count()
+
+
+def test_a_number_beyond_doubles_is_no_experience(spark):
+    from lokerlens.operators.karir import api_postings, item_postings
+    assert nested_experience('{"experience": 1e999, "pengalaman_kerja": 2}') == "2 tahun"
+    items = [(1, '{"job_position": "a", "min_experience": 1e999}'), (2, '{"job_position": "b", "experience": 1e999}'),
+             (3, '{"job_position": "c", "min_experience": 3}')]
+    rows = spark.createDataFrame(items, "n int, item string").withColumn("fallback_url", F.lit(""))
+    found = item_postings(rows, keep=["n"]).select("n", "min_experience").collect()
+    assert {r.n: r.min_experience for r in found} == {1: "", 2: "", 3: "3 tahun"}
+    body = '{"code": 200, "data": {"opportunities": [%s]}}' % ", ".join(text for _, text in items)
+    api = spark.createDataFrame([(1, "karir", "api", "u", 200, body)],
+                                "fetch_seq long, source string, kind string, url string, status int, body string")
+    found = api_postings(api).orderBy("position").collect()
+    assert [r.min_experience for r in found] == ["", "", "3 tahun"]
+
+
+def test_dates_without_dashes(spark):
+    texts = ["20260303", "20260303T010000+0700", "20260230", "2026-0303", "2026030", "202603031", "2026-03-03"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(absolute_date("t")).collect()
+    assert [r[0] for r in found] == ["2026-03-03", "2026-03-03", "", "", "", "", "2026-03-03"]

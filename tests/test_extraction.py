@@ -290,3 +290,10 @@ def test_merge_card_detail(linkedin_fetches):
     # No detail for the second card: relative date from the fetch day, default job type.
     assert got[1].job_type == "Tidak Disebutkan" and got[1].posted_date == ""
     assert len(got) == 3
+
+
+def test_a_responsibilities_heading_opens_its_section(spark):
+    from lokerlens.operators.linkedin import with_sections
+    text = "<h3>Requirements</h3><ul><li>Know SQL well, please</li></ul><h3>Responsibilities:</h3><li>Write 3 reports</li>"
+    row = with_sections(spark.createDataFrame([(text,)], "d string"), "d").first()
+    assert (row.job_requirements, row.job_responsibilities) == ("Know SQL well, please", "Write 3 reports")

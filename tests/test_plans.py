@@ -3,9 +3,12 @@ combine before shuffling and cut top-k lists before the final task."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from lokerlens.plans import fields, reports
+from lokerlens.functions.markup import decode_entities
+from lokerlens.plans import fields, ingest, reports
 
 
 def plan_text(df) -> str:
@@ -40,3 +43,22 @@ def test_top_titles_is_a_distributed_top_k(spark, sf0001):
     df = reports.top_titles(spark, sf0001)
     df.collect()
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job, scans", [("linkedin_details", 1), ("jsonld_postings", 1)])
+def test_pages_are_read_once_and_never_joined_to_themselves(spark, sf0001, job, scans):
+    text = plan_text(getattr(ingest, job)(spark, sf0001))
+    assert text.count("FileScan parquet") == scans and "Join" not in text
+
+
+def test_the_profile_reads_its_input_once(spark, sf0001):
+    df = reports.column_profile(spark, sf0001)
+    df.collect()
+    assert plan_text(df).split("== Initial Plan ==")[0].count("FileScan parquet") == 3
+
+
+def test_only_texts_with_references_reach_python(spark):
+    df = spark.createDataFrame([("a",), ("b &amp; c",), (None,)], "t string").select(decode_entities("t").alias("t"))
+    assert [r.t for r in df.collect()] == ["a", "b & c", None]
+    sent = re.search(r"_unescape_batch\((.*)", plan_text(df))[1]
+    assert "#" in sent and "CASE WHEN Contains" in plan_text(df)
