@@ -103,6 +103,20 @@ def test_shared_passages(spark):
     assert found[0][0].first_word <= 95 and found[0][0].n_words >= 100
 
 
+@pytest.mark.parametrize("length, every", [(60, 15), (60, 8), (50, 8), (100, 12)])
+def test_changed_passages_are_found(spark, length, every):
+    texts = []
+    for pair in range(100):
+        shared = prose(1000 + pair, length).split()
+        changed = [f"changed{i}" if i % every == every // 2 else w for i, w in enumerate(shared)]
+        texts += [" ".join([prose(2 * pair, 40), *words, prose(2 * pair + 1 + 500 * n, 40)])
+                  for n, words in enumerate((shared, changed))]
+        texts[-1] = " ".join(prose(5000 + pair, 30).split() + texts[-1].split()[40:])
+    texts += [prose(9000 + i, 150) for i in range(100)]
+    found = {r.doc_id for r in passages.shared_passages(docs(spark, texts)).collect()}
+    assert len(found) >= 0.9 * 200 and max(found) < 200
+
+
 def test_passages_of_common_sentences(spark):
     sentences = [prose(200 + i, 14) for i in range(6)]
     whole = " ".join(sentences)
