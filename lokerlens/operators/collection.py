@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import glints, karir, linkedin
-from .pages import last_path_segment
+from ..functions.text import strip_ws
+from .pages import last_path_segment, next_data
 
 
 def detail_backlog(fetches: DataFrame) -> DataFrame:
@@ -69,3 +70,38 @@ def posting_freshness(fetches: DataFrame, boards: list[DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("postings"), F.count("age").alias("dated_postings"),
                  F.avg("age").alias("avg_days"), F.median("age").alias("median_days"),
                  F.min("age").alias("min_days"), F.max("age").alias("max_days")))
+
+
+def unreadable_pages(fetches: DataFrame) -> DataFrame:
+    """Fetches below status 400 whose page can't be read, with the first reason that applies.
+
+    ``replaced`` tells whether the same page was also landed readably. Each page is
+    read by the extraction that its board's postings come from, so a page is
+    listed exactly if that extraction gets nothing from it.
+    """
+    ok = fetches.where("status < 400")
+    of = lambda source, kind: ok.where((F.col("source") == source) & (F.col("kind") == kind))
+    is_page = "(source = 'glints' or source = 'karir' and kind = 'detail')"
+    plain = ok.where("not (source = 'linkedin' and kind in ('listing', 'detail')) or body is null").select(
+        "fetch_seq", F.when(F.expr(is_page) & next_data(F.col("body")).isNull(), "bad_json")
+        .when((F.col("kind") == "sitemap") & ~F.coalesce(F.col("body").rlike(karir.LOC_ELEMENT), F.lit(False)), "no_urls")
+        .alias("reason"))
+    judged = [
+        plain,
+        glints.descriptions(of("glints", "detail")).where("description is null").select("fetch_seq", F.lit("bad_description")),
+        karir.api_responses(ok).where("reject_reason is not null").select("fetch_seq", F.lit("rejected")),
+        of("linkedin", "listing").select("fetch_seq").join(linkedin.cards(ok), "fetch_seq", "left_anti")
+        .select("fetch_seq", F.lit("no_cards")),
+        linkedin.descriptions(ok).where(strip_ws("desc") == "").select("fetch_seq", F.lit("no_description")),
+    ]
+    # Reasons come in order of precedence: a page without readable JSON has no description either.
+    found = reduce(DataFrame.union, [f.withColumn("order", F.lit(i)) for i, f in enumerate(judged)]).where(
+        "reason is not null").groupBy("fetch_seq").agg(F.min_by("reason", "order").alias("found"))
+    blank = F.coalesce(strip_ws("body") == "", F.lit(True))
+    pages = ok.select("fetch_seq", "source", "kind", "url", blank.alias("blank")).join(found, "fetch_seq", "left")
+    reason = F.when(F.col("blank"), "no_body").otherwise(F.col("found"))
+    return (pages.withColumn("reason", reason).groupBy("source", "kind", "url")
+            .agg(F.bool_or(F.col("reason").isNull()).alias("replaced"),
+                 F.collect_list(F.when(F.col("reason").isNotNull(), F.struct("fetch_seq", "reason"))).alias("bad"))
+            .select("source", "kind", "url", "replaced", F.explode("bad").alias("b"))
+            .select("b.fetch_seq", "source", "kind", "url", "b.reason", "replaced"))

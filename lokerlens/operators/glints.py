@@ -136,12 +136,12 @@ def requirements(fetches: DataFrame) -> DataFrame:
     return section(fetches, REQUIREMENT_MARKERS, "job_requirements")
 
 
-def section(fetches: DataFrame, markers: list[str], name: str) -> DataFrame:
-    """The section of each Glints detail page that the markers start, as ``name``.
+def descriptions(fetches: DataFrame) -> DataFrame:
+    """fetch_seq, job_id and ``description`` of each Glints detail page.
 
     The description is the JSON string at apolloCache['Job:<id>'] of the
-    page's __NEXT_DATA__, the id being the URL's last path segment; a
-    missing or invalid description gives ''.
+    page's __NEXT_DATA__, the id being the URL's last path segment; null where
+    it is missing or no JSON object.
     """
     details = fetches.filter((F.col("source") == "glints") & (F.col("kind") == "detail"))
     details = details.select("fetch_seq", F.coalesce(last_path_segment(F.col("url")),
@@ -150,9 +150,15 @@ def section(fetches: DataFrame, markers: list[str], name: str) -> DataFrame:
     cache = F.from_json("_payload", "struct<props:struct<apolloCache:map<string,string>>>")
     job = F.try_element_at(cache["props"]["apolloCache"], F.concat(F.lit("Job:"), F.col("job_id")))
     desc = F.from_json(job, "struct<descriptionJsonString:string>")["descriptionJsonString"]
-    blocks = F.from_json(F.when(json_kind(desc) == "OBJECT", desc), DESCRIPTION_SCHEMA)["blocks"]
+    return details.select("fetch_seq", "job_id", F.when(json_kind(desc) == "OBJECT", desc).alias("description"))
+
+
+def section(fetches: DataFrame, markers: list[str], name: str) -> DataFrame:
+    """The section of each Glints detail page that the markers start, as
+    ``name``; a missing or invalid description gives ''."""
+    blocks = F.from_json("description", DESCRIPTION_SCHEMA)["blocks"]
     texts = F.transform(blocks, lambda b: b["text"])
-    return details.select("fetch_seq", "job_id",
+    return descriptions(fetches).select("fetch_seq", "job_id",
                           F.coalesce(section_items(texts, markers), F.lit("")).alias(name))
 
 

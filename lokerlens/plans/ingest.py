@@ -16,6 +16,7 @@ from ..operators import collection as C
 from ..operators import glints as G
 from ..operators import karir as K
 from ..operators import linkedin as L
+from ..operators import vacancies as V
 from ..operators.dedupe import dedupe_by_id as dedupe_by_id_op
 from ..operators.pages import embedded_json as embedded_json_op
 from ..schemas import POSTING_FIELDS
@@ -235,6 +236,16 @@ def posting_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return C.posting_freshness(fetches, _boards(fetches))
 
 
+def unreadable_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful fetches whose page can't be read, to be fetched again."""
+    return C.unreadable_pages(_fetches(spark, folder))
+
+
+def posting_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each posting that repeated crawls have seen."""
+    return V.posting_history(V.sightings(_fetches(spark, folder)))
+
+
 # Per-field views over both item kinds -------------------------------------------------
 
 def _item_field(spark: SparkSession, folder: str, field: str, kinds=("glints", "karir")) -> DataFrame:

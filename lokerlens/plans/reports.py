@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 
 from ..operators import extras as X
 from ..operators import market as M
+from ..operators import places as P
 from ..operators import reports as R
+from ..operators import vacancies as V
 from ..operators.clean import clean
 from ..operators.clean import city_analysis as city_analysis_expr
 from ..operators.clean import city_dashboard as city_dashboard_expr
 from ..operators.karir import site_postings
+from ..operators.pay import misread_salaries, with_true_salary
 from ..operators.skills import skill_flags as skill_flags_op
 from ..operators.skills import skill_mentions as skill_mentions_op
 from ..operators.skills import token_frequency as token_frequency_op
 from ..session import output_dir
 from ..sources.files import export_csv
 from ..sources.sinks import new_run_id, write_parquet, write_parquet_tables
-from ..sources.tables import read_fetches, union_tagged
+from ..sources.tables import read_all_postings, read_fetches, union_tagged
 from . import ingest
 from .cleaning import cleaned_postings, run_clean_postings
 
@@ -247,6 +250,16 @@ def cross_platform_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return X.cross_platform_duplicates(_cleaned(spark, folder))
 
 
+def hiring_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Reposts of the same vacancy joined into hiring periods."""
+    return V.hiring_periods(_cleaned(spark, folder))
+
+
+def province_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings and median salary per province on all boards."""
+    return P.province_report(_cleaned(spark, folder))
+
+
 def skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Postings that ask for both skills of each pair."""
     return M.skill_cooccurrence(_cleaned(spark, folder))
@@ -329,6 +342,15 @@ def salary_report(spark: SparkSession, folder: str) -> DataFrame:
     return stored["salary_vs_skill"]
 
 
+def salary_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three salary reports from true amounts; return the postings
+    whose salary text the other reports misread."""
+    base = _job_dir(spark, "salary_correction")
+    corrected = _write(with_true_salary(clean(read_all_postings(spark, folder), keep_source=True)), f"{base}/cleaned")
+    _publish(salary_tables(corrected.withColumn("salary_avg_numeric", F.col("salary_true"))), base)
+    return misread_salaries(corrected)
+
+
 def skill_category_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the two skill crosstabs and the hard/soft mix; show the top
     skills per experience group and per education level; return the mix."""
