@@ -11,6 +11,7 @@ from .. import presets
 from ..functions.text import round_half_even, strip_ws
 from .clean import city_analysis
 from .skills import family_rows, with_family_flags
+from .titles import title_groups
 
 MILLION = 1_000_000.0
 
@@ -163,12 +164,13 @@ def _title_words(c) -> F.Column:
 def cross_platform_duplicates(cleaned: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Cluster postings of the same job across boards.
 
-    Two postings are linked when their normalised title and company (case,
-    padding, punctuation, word order, plurals and the PT/CV/Tbk affixes
-    ignored) and their analysis city, or the location itself where it is none
-    of the listed cities, are equal and their dates are at most
-    ``max_gap_days`` apart; postings without a title or company link to none; clusters are the transitive closure of those links. Within a
-    block of equal title, company and city, the closure is a run of dates
+    Two postings are linked when their normalised company (case, padding,
+    punctuation and the PT/CV/Tbk affixes ignored) and their analysis city, or the
+    location itself where it is none of the listed cities, are equal, their titles
+    are near-identical (word order, plurals, a typo or an added word) and their
+    dates are at most ``max_gap_days`` apart; postings without a title or company
+    link to none; clusters are the transitive closure of those links. Within a
+    block of near-identical titles, company and city, the closure is a run of dates
     with no gap above the limit, so it is found on the block's distinct
     dates (bounded by the calendar, however many rows share them) and then
     joined back, without comparing pairs of postings. Rows without a valid
@@ -184,8 +186,11 @@ def cross_platform_duplicates(cleaned: DataFrame, max_gap_days: int = 7) -> Data
         F.try_to_date(F.col("posted_date"), "yyyy-MM-dd").alias("_d"))
     known = (F.length("_t") > 0) & (F.length("_c") > 0)
     alone = F.when(~F.coalesce(known, F.lit(False)), F.concat_ws(":", "source_platform", "seq"))
-    block = F.sha2(F.concat_ws("\u0001", "_t", "_c", "_city", alone), 256)
-    base = base.withColumn("_block", block)
+    base = base.withColumn("_alone", alone).withColumn("_employer", F.sha2(F.concat_ws("\u0001", "_c", "_city"), 256))
+    titles = base.where("_alone is null").select(F.col("_employer").alias("block"), F.col("_t").alias("title")).distinct()
+    groups = title_groups(titles).select(F.col("block").alias("_employer"), F.col("title").alias("_t"), "group")
+    block = F.sha2(F.concat_ws("\u0001", F.coalesce("group", "_t"), "_employer", "_alone"), 256)
+    base = base.join(groups, ["_employer", "_t"], "left").withColumn("_block", block)
     dates = base.groupBy("_block", "_d").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_block").orderBy(F.col("_d").asc_nulls_first())
     gap = F.datediff(F.col("_d"), F.lag("_d").over(w))

@@ -130,8 +130,8 @@ def karir_api_ingest(spark: SparkSession, folder: str, out_path: str | None = No
     rejected = K.api_items(fetches).filter(F.col("reject_reason").isNotNull())
     stored = write_parquet_tables({
         rejected_path: rejected.select("fetch_seq", "url", "reject_reason"),
-        out_path: K.karir_postings(fetches)})
-    return stored[out_path]
+        out_path: K.karir_postings(fetches).withColumn("url", F.lit(None).cast("string"))})
+    return stored[out_path].drop("url")
 
 
 def sitemap_urls(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:
@@ -144,6 +144,13 @@ def json_objects(spark: SparkSession, folder: str) -> DataFrame:
     return K.json_objects(_fetches(spark, folder))
 
 
+def karir_site_table(spark: SparkSession, postings: DataFrame, out_path: str | None = None) -> DataFrame:
+    """Postings of the site written as the current Karir.com table. It has the
+    columns that postings of the API have; only those of the site fill ``url``."""
+    rows = postings.select("fetch_seq", F.col("ordinal").alias("position"), *POSTING_FIELDS, "url")
+    return _write(rows, _new_table(spark, "karir_postings", out_path))
+
+
 def karir_site_ingest(spark: SparkSession, folder: str, keyword: str = "",
                       target: int | None = None, out_path: str | None = None,
                       use_api: bool = False) -> DataFrame:
@@ -153,8 +160,8 @@ def karir_site_ingest(spark: SparkSession, folder: str, keyword: str = "",
     fetches = _fetches(spark, folder)
     if use_api and not K.api_postings(fetches).isEmpty():
         return spark.createDataFrame([], SITE_POSTINGS_SCHEMA)
-    out_path = _new_table(spark, "karir_postings", out_path)
-    return _write(K.site_postings(fetches, keyword, target), out_path).drop("fetch_seq")
+    stored = karir_site_table(spark, K.site_postings(fetches, keyword, target), out_path)
+    return stored.select("url", F.col("position").alias("ordinal"), *POSTING_FIELDS)
 
 
 # LinkedIn ----------------------------------------------------------------------------

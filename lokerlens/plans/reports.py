@@ -404,8 +404,7 @@ def landing_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     glints, linkedin = ingest.glints_ingest(spark, folder), ingest.linkedin_ingest(spark, folder)
     karir = ingest.karir_api_ingest(spark, folder)
     if karir.isEmpty():
-        site = write_parquet(site_postings(read_fetches(spark, folder)), f"{base}/karir_site_postings")
-        karir = site.withColumnRenamed("ordinal", "position").drop("url")
+        karir = ingest.karir_site_table(spark, site_postings(read_fetches(spark, folder))).drop("url")
     landed = union_tagged([("glints", glints), ("linkedin", linkedin), ("karir", karir)])
     cleaned = _write(clean(landed, ids=("fetch_seq", "position")), f"{base}/cleaned")
     postings = cleaned.withColumnRenamed("fetch_seq", "seq")

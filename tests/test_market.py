@@ -60,3 +60,26 @@ def test_salary_estimates_follow_the_one_input_that_decides(spark):
 def test_salary_estimates_from_few_salaries(spark, salaries, expected):
     rows = cleaned(spark, [{"salary_avg_numeric": s} for s in salaries])
     assert [r.salary_estimate for r in M.salary_estimate(M.salary_features(rows)).orderBy("seq").collect()] == expected
+
+
+def test_near_identical_titles_are_the_same_job(spark):
+    from lokerlens.operators.extras import cross_platform_duplicates
+    post = lambda title, board="Glints", **other: {"job_title": title, "company_name": "PT Maju", "source_platform": board,
+                                                   "location": "Bandung", "posted_date": "2025-03-01"} | other
+    rows = [post("Backend Developer"), post("Backend Devloper", "LinkedIn"), post("Backend Developer Junior", "Karir.com"),
+            post("Frontend Developer", "LinkedIn"), post("Backend Developer", company_name="PT Lain"),
+            post("Backend Developer", posted_date="2025-06-01"), post("Staff Accounting"), post("Staff Marketing", "LinkedIn")]
+    got = {r.seq: r.cluster_id for r in cross_platform_duplicates(cleaned(spark, rows)).collect()}
+    assert got[0] == got[1] == got[2] and len(set(got.values())) == 6
+
+
+def test_similar_titles_by_all_pairs(spark):
+    from itertools import combinations
+    from lokerlens.operators.titles import similar_pairs
+    titles = [f"{a} {b}{c}" for a in ("staf", "staff", "admin", "senior admin") for b in ("gudang", "gudan", "pajak", "")
+              for c in ("", " malam", " 2")]
+    grams = lambda t: {w[i:i + 3] for word in t.split() for w in [f"  {word} "] for i in range(len(w) - 2)}
+    titles = sorted({" ".join(t.split()) for t in titles})
+    expected = {(a, b) for a, b in combinations(titles, 2) if len(grams(a) & grams(b)) >= 0.6 * len(grams(a) | grams(b))}
+    rows = spark.createDataFrame([("x", t) for t in titles] + [("y", titles[0])], "block string, title string")
+    assert {(r.a, r.b) for r in similar_pairs(rows, 0.6).collect()} == expected

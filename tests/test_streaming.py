@@ -8,7 +8,7 @@ from lokerlens.plans import ingest, reports
 from lokerlens.schemas import POSTINGS_TABLES
 from lokerlens.sources.sinks import latest_version
 from lokerlens.sources.tables import read_fetches, read_postings_table
-from lokerlens.streaming.landing import start_landing_stream, write_snapshot
+from lokerlens.streaming.landing import committed_parts, start_landing_stream, write_snapshot
 from lokerlens.streaming.skill_demand import start_skill_demand
 
 
@@ -47,15 +47,22 @@ def test_landing_stream_matches_batch(spark, sf0001, scratch):
     fetches = read_fetches(spark, sf0001)
     split_into_files(fetches, "fetch_seq", f"{scratch}/fetches", pieces=4)
     q = start_landing_stream(spark, f"{scratch}/fetches/part*", f"{scratch}/store",
-                             f"{scratch}/cp", max_files_per_trigger=1, snapshot_every=2)
+                             f"{scratch}/cp", max_files_per_trigger=1, snapshot_every=2, compact_every=2)
     q.awaitTermination()
-    # A snapshot was written after the second batch; the final one covers all.
+    # The last snapshot of the running stream holds back listings without a detail page.
+    running = spark.read.parquet(latest_version(spark, f"{scratch}/store/postings"))
+    details = fetches.where("kind = 'detail' and status < 400 and source in ('glints', 'linkedin')")
+    assert 0 < running.count() and details.count() > 0
+    assert committed_parts(spark, f"{scratch}/store")[0].startswith("upto=3/")
+    # Written at the end, the final one covers all.
     got = write_snapshot(spark, f"{scratch}/store")
     want = (ingest.glints_ingest(spark, sf0001, f"{scratch}/g")
             .unionByName(ingest.karir_api_ingest(spark, sf0001, f"{scratch}/k"))
             .unionByName(ingest.linkedin_ingest(spark, sf0001, out_path=f"{scratch}/l")))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    held = want.join(running, ["fetch_seq", "position"], "left_anti").where("source_platform <> 'Karir.com'")
+    assert held.count() > 0 and held.where("source_platform = 'Glints' and job_responsibilities <> ''").count() == 0
 
 
 def test_landing_stream_resumes_after_restart(spark, sf0001, scratch):
