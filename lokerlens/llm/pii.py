@@ -127,6 +127,12 @@ def personal_data(docs: DataFrame, rounds: int = 2, least_values: int = 5, trust
     """
     text = F.col("text")
 
+    def last_word(x: Column) -> Column:
+        """The word that only spaces and tabs separate from the end, lower-cased."""
+        ends = F.rtrim(x, F.lit(" \t"))
+        word = F.substring_index(F.translate(ends, "\t\n\x0b\x0c\r", "     "), " ", -1)
+        return F.when(F.length(ends) < F.length(x), F.lower(word)).otherwise("")
+
     def candidates(x: Column, spans: Column) -> Column:
         gaps = F.split(x, CANDIDATE, -1)
 
@@ -136,7 +142,7 @@ def personal_data(docs: DataFrame, rounds: int = 2, least_values: int = 5, trust
             return F.concat(F.when(~last.rlike("[0-9@]"), last).otherwise(""), g[i])
 
         return bind(matches(x, CANDIDATE), lambda found: bind(gaps, lambda g: F.transform(found, lambda m, i: F.struct(
-            F.lower(F.regexp_extract(F.right(lead(found, g, i), F.lit(60)), r"([^\x20\x09-\x0D]+)[\x20\t]+$", 1)).alias("before"),
+            last_word(lead(found, g, i)).alias("before"),
             F.coalesce(F.get(F.filter(spans, lambda s: s.start.between(m.start, m.end - 1)), F.lit(0)).value, m.value)
             .alias("value"), m.start.alias("start"), m.end.alias("end"),
             F.exists(spans, lambda s: (s.start < m.end) & (m.start < s.end)).alias("seed")))))

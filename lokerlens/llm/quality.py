@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from lokerlens.llm.common import bind, words
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French and Spanish, whose codes follow.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "as", "with", "be", "by", "on",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "für",
     "le", "la", "les", "de", "des", "et", "un", "une", "que", "est",
     "el", "los", "las", "y", "en", "se", "con", "por", "para", "del",
 )
+LANGUAGES = ("en", "de", "fr", "es")
 
 
 @dataclass(frozen=True)
@@ -88,9 +89,11 @@ def measures(docs: DataFrame) -> DataFrame:
     # expressions into every filter and column that refers to a count.
     counted = docs.select("doc_id", F.struct("*").alias("row"), F.inline(counts))
     per_word = lambda name: F.col(name) / F.greatest("n_words", F.lit(1))
+    # Of a text in another language, a share of these words says nothing.
+    foreign = ~F.lower(F.col("row.lang").cast("string").substr(1, 2)).isin(*LANGUAGES) if "lang" in docs.columns else F.lit(False)
     return counted.withColumns({
         "mean_word_chars": per_word("word_chars"), "symbols_per_word": per_word("n_symbols"),
-        "repeat_share": per_word("n_repeat_words"), "stop_word_share": per_word("n_stop_words"),
+        "repeat_share": per_word("n_repeat_words"), "stop_word_share": F.when(~F.coalesce(foreign, F.lit(False)), per_word("n_stop_words")),
         "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))})
 
 
@@ -98,7 +101,7 @@ def broken(rules: tuple[Rule, ...]) -> Column:
     """The names of the rules that a row of ``measures`` breaks."""
     def breaks(r: Rule) -> Column:
         low = F.lit(False) if r.low is None else F.col(r.measure) < r.low
-        return low if r.high is None else low | (F.col(r.measure) > r.high)
+        return F.coalesce(low if r.high is None else low | (F.col(r.measure) > r.high), F.lit(False))
 
     return F.array_compact(F.array(*(F.when(breaks(r), F.lit(r.name)) for r in rules)))
 
@@ -107,7 +110,8 @@ def quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     """Measures of each document, the rules it breaks and whether it is kept.
 
     One row per input row, repeated rows included. A null or empty text has no
-    words and breaks the length rule. Ratios of such a text are 0.
+    words and breaks the length rule. Ratios of such a text are 0. Where ``lang``
+    names a language other than ``LANGUAGES``, the stop-word rule does not apply.
     """
     return (measures(docs).withColumn("broken", broken(rules)).withColumn("kept", F.size("broken") == 0)
             .drop("row"))

@@ -84,6 +84,25 @@ def test_repeated_phrases(spark):
     assert [r.n_repeat_words for r in found] == [6, 0, 4, 8, 0]
 
 
+def test_other_languages_need_no_listed_stop_words(spark):
+    texts = [" ".join(f"kata{i} yang" for i in range(60))] * 2 + [" ".join(f"word{i} the" for i in range(60))]
+    rows = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(zip(texts, ("id", "en", None)))],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(rows).collect()} == {0, 2}
+
+
+def test_nothing_is_known_without_training_texts(spark):
+    found = classlm.class_ngrams(docs(spark, ["a b", ""]), F.lit(True)).collect()
+    assert {(r.n_tokens, r.n_known, r.train_tokens) for r in found} == {(3, 0, 0), (1, 0, 0)}
+
+
+def test_a_long_word_before_an_identifier_is_one_pattern(spark):
+    before = "x" * 80
+    texts = [f"{before}{'y' * (i % 2)} user{i}@mail.example today" for i in range(20)] + [f"{before} ext55301 today"]
+    found = {r.doc_id: [s.value for s in r.induced] for r in pii.personal_data(docs(spark, texts)).collect()}
+    assert found[20] == ["ext55301"]
+
+
 def test_benchmark_items_with_small_changes(spark):
     items = spark.createDataFrame([(i, prose(100 + i, 40)) for i in range(3)], "item_id long, text string")
     words = prose(101, 40).split()
@@ -173,6 +192,28 @@ def test_class_model_beats_word_frequencies(spark):
     assert all(r.score > r.base_score for r in found) and {r.n_tokens for r in found} == {101}
 
 
+def test_licence_texts_are_told_apart(spark):
+    from lokerlens.llm.license_texts import TEMPLATES
+    holder = "Copyright (c) 2020, Jane Roe. All rights reserved.\n\n"
+    whole = {name: text for name, text in TEMPLATES if name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause") and len(text) > 100}
+    title = lambda name, version: f"   GNU {name} PUBLIC LICENSE\n      {version}\n\nEveryone is permitted to copy this document.\n"
+    texts = {name: holder + text.replace("the copyright holder nor", "Roe Ltd nor").replace(". ", ".\n") for name, text in whole.items()}
+    texts |= {"GPL-2.0": title("GENERAL", "Version 2, June 1991"), "GPL-3.0": title("GENERAL", "Version 3, 29 June 2007"),
+              "LGPL-2.1": title("LESSER GENERAL", "Version 2.1, February 1999"),
+              "LGPL-3.0": title("LESSER GENERAL", "Version 3, 29 June 2007"),
+              "AGPL-3.0": title("AFFERO GENERAL", "Version 3, 19 November 2007"),
+              "MPL-2.0": "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions",
+              "Apache-2.0": "    Apache License\n  Version 2.0, January 2004\n http://www.apache.org/licenses/\n\nTERMS"}
+    files = [(i, f"{name}/LICENSE", text) for i, (name, text) in enumerate(texts.items())]
+    comment = "".join(f" * {line}\n" for line in texts["BSD-3-Clause"].split("\n"))
+    files += [(90, "BSD-3-Clause/x.c", f"/*\n{comment} */\nint x;"), (91, "GPL-2.0-only/y.c", "// SPDX-License-Identifier: GPL-2.0-only\n"),
+              (89, "none/LICENSE", title("GENERAL", "Version 1, February 1989")),
+              (92, "MIT/none/LICENSE", "All rights reserved by their owners."), (93, "MIT/none/z.c", "int z;"), (94, "MIT/z.c", "int z;")]
+    assert len(texts) == 11
+    found = licenses.file_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {p: None if "none" in p else p.split("/")[0] for _, p, _ in files}
+
+
 def test_licenses_come_from_the_nearest_directory(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.txt", "text"),
              (3, "a/b/LICENSE", "Licensed under the Apache License, Version 2.0."), (4, "a/y.txt", "text"),
