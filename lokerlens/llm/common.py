@@ -27,6 +27,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def looked_up(rows: DataFrame, table: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has one row for each ``key``
+    and in ``n`` the number of ``rows`` that have it.
+
+    No more than ``share`` keys can each have over one in ``share`` rows. Their
+    part of the table goes to every task, so that rows of a hot key stay where
+    they are; all others meet in a shuffle. Both tables are read twice.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 0
+    hot = F.col("n") * share > total
+    few = F.broadcast(table.where(hot))
+    return rows.join(few, key).union(
+        rows.join(few.select(key), key, "left_anti").join(table.where(~hot), key))
+
+
 def documents(docs: DataFrame) -> DataFrame:
     """The two columns every operator reads; a null text counts as empty."""
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))

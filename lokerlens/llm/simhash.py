@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.llm.common import documents, stored
+from lokerlens.llm.common import documents, looked_up, stored
 from lokerlens.llm.components import connected_components
 
 BITS = 64
@@ -126,26 +126,33 @@ def fingerprint_links(prints: DataFrame, radius: int, in_one_task: int = 8192) -
 
 
 def grouped(marked: DataFrame, radius: int, in_one_task: int) -> DataFrame:
-    """``marked`` with ``group``, the same for all fingerprints in reach of each other."""
-    prints = stored(marked.select(F.col("fingerprint").alias("f")).distinct())
-    roots = connected_components(fingerprint_links(prints, radius, in_one_task)).withColumnRenamed("node", "fingerprint")
-    return marked.join(roots, "fingerprint", "left").select(
-        *marked.columns, F.coalesce("root", "fingerprint").alias("group"))
+    """Each ``fingerprint`` of ``marked`` with its number of rows ``n``, its ``first`` row
+    by doc_id, and ``group``, the same for all fingerprints in reach of each other."""
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    prints = stored(marked.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min(order).alias("first")))
+    links = fingerprint_links(prints.select(F.col("fingerprint").alias("f")), radius, in_one_task)
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    return stored(prints.join(roots, "fingerprint", "left").select(
+        *prints.columns, F.coalesce("root", "fingerprint").alias("group")))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, in_one_task: int = 8192) -> DataFrame:
     """doc_id, ``fingerprint`` and ``component_id`` of each row.
 
     Rows link when their fingerprints differ in at most ``radius`` bits;
-    component_id is the smallest doc_id in reach. Texts without words, null
-    ones included, have fingerprint zero and link like any other. Repeated
-    rows stay and share a component. Equal fingerprints are joined before the
-    search, so a group of copies counts once. Buckets with more than
+    component_id is the smallest doc_id in reach, null where no row has one.
+    Texts without words, null ones included, have fingerprint zero and link
+    like any other. Repeated rows stay and share a component. Other columns of
+    ``docs`` are ignored, whatever their names. Equal fingerprints are joined
+    before the search, so a group of copies counts once. Buckets with more than
     ``in_one_task`` different fingerprints are linked across tasks.
     """
-    marked = grouped(stored(fingerprints(docs, shingle)), radius, in_one_task)
-    least = marked.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return marked.join(least, "group").select("doc_id", "fingerprint", "component_id")
+    marked = stored(fingerprints(docs, shingle))
+    prints = grouped(marked, radius, in_one_task)
+    least = stored(prints.groupBy("group").agg(F.count("*").alias("n"), F.min("first")["doc_id"].alias("component_id")))
+    ids = stored(looked_up(prints.select("group", "fingerprint", F.col("n").alias("rows")), least, "group").select(
+        "fingerprint", F.col("rows").alias("n"), "component_id"))
+    return looked_up(marked, ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4, in_one_task: int = 8192) -> DataFrame:
@@ -154,9 +161,9 @@ def one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4, in_one_tas
     The row with the smallest doc_id stays; rows without one only where their
     group has no other.
     """
-    marked = grouped(stored(fingerprints(docs, shingle)), radius, in_one_task)
+    marked = stored(fingerprints(docs, shingle))
+    first = stored(grouped(marked, radius, in_one_task).groupBy("group").agg(F.min("first").alias("kept")).select("kept"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    first = stored(marked.groupBy("group").agg(F.min(order).alias("kept")).select("kept"))
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id",
                    F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(key).alias("key"))

@@ -3,8 +3,10 @@
 All texts, addresses, numbers and insults are made up for the tests.
 """
 
+import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -58,6 +60,24 @@ def test_fingerprint_groups(spark, radius, in_one_task):
     assert {p: found.get(p, p) for p in prints} == root
 
 
+def test_groups_with_many_copies(spark):
+    """Most rows share one text, others are near copies of it, repeated rows or have no id."""
+    words = prose(7, 400).split()
+    near = [" ".join(words[:i] + ["other"] + words[i + 1:]) for i in range(0, 300, 10)]
+    rows = [(i, " ".join(words)) for i in range(100, 2200)] + list(enumerate(near, 50)) + [(3, prose(8, 50))] * 2
+    rows += [(None, " ".join(words)), (None, prose(9, 50)), (9, ""), (8, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = simhash.near_duplicates(table).collect()
+    prints = {r.fingerprint for r in found}
+    least = {p: min((r.doc_id for r in found if r.fingerprint == p and r.doc_id is not None), default=None) for p in prints}
+    for _ in prints:
+        least = {p: min((least[q] for q in prints if ((p ^ q) % 2 ** 64).bit_count() <= 4 and least[q] is not None), default=None)
+                 for p in prints}
+    assert len(found) == len(rows) and all(r.component_id == least[r.fingerprint] for r in found)
+    kept = [r.doc_id for r in simhash.one_per_group(table).collect()]
+    assert sorted(kept, key=str) == sorted({*least.values()}, key=str)
+
+
 def test_links_across_the_sign_bit():
     members = np.array([-2 ** 63 + 1, -2 ** 63 + 2, 0])
     assert {x for link in simhash.local_links(members, 2) for x in link} == set(members.tolist())
@@ -192,6 +212,30 @@ def test_class_model_beats_word_frequencies(spark):
     assert all(r.score > r.base_score for r in found) and {r.n_tokens for r in found} == {101}
 
 
+def test_word_frequencies_by_brute_force(spark):
+    texts = [prose(i, 30) for i in range(20)] + ["A a\x0ba  Ä ä", "", None, "one", "one", "unseen only here"]
+    train = [t for i, t in enumerate(texts) if i % 4]
+    split = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), "\n"]
+    seen = Counter(w for t in train for w in split(t))
+    for r in classlm.class_ngrams(docs(spark, texts), F.col("doc_id") % 4 == 0, n_classes=4).collect():
+        words = split(texts[r.doc_id])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in seen for w in words), seen.total())
+        assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for w in words))
+        assert r.score < 0
+
+
+def test_rarer_words_join_the_class_of_their_neighbours(spark):
+    pick = random.Random(4)
+    colours, things = ([f"{kind}{i}" for i in range(150)] for kind in ("colour", "thing"))
+    phrase = "see the {} paint on old {} wheels".format
+    texts = [" ".join(phrase(pick.choice(colours), pick.choice(things)) for _ in range(20)) for _ in range(80)]
+    texts += [phrase(*pair) for pair in zip(colours, things)] + [phrase(*pair) for pair in zip(things, colours)]
+    found = classlm.class_ngrams(docs(spark, texts), F.col("doc_id") >= 80, share=0.05, n_classes=12)
+    mean = {r.swapped: r.mean for r in found.where("doc_id >= 80").groupBy((F.col("doc_id") >= 230).alias("swapped"))
+            .agg(F.avg("score").alias("mean")).collect()}
+    assert mean[False] > mean[True] + 1
+
+
 def test_licence_texts_are_told_apart(spark):
     from lokerlens.llm.license_texts import TEMPLATES
     holder = "Copyright (c) 2020, Jane Roe. All rights reserved.\n\n"
