@@ -230,7 +230,7 @@ def test_rarer_words_join_the_class_of_their_neighbours(spark):
     phrase = "see the {} paint on old {} wheels".format
     texts = [" ".join(phrase(pick.choice(colours), pick.choice(things)) for _ in range(20)) for _ in range(80)]
     texts += [phrase(*pair) for pair in zip(colours, things)] + [phrase(*pair) for pair in zip(things, colours)]
-    found = classlm.class_ngrams(docs(spark, texts), F.col("doc_id") >= 80, share=0.05, n_classes=12)
+    found = classlm.class_ngrams(docs(spark, texts), F.col("doc_id") >= 80, share=0.05, n_classes=6)
     mean = {r.swapped: r.mean for r in found.where("doc_id >= 80").groupBy((F.col("doc_id") >= 230).alias("swapped"))
             .agg(F.avg("score").alias("mean")).collect()}
     assert mean[False] > mean[True] + 1
