@@ -29,8 +29,7 @@ def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = decontaminate.leak_column(F.col("text"), table(spark, folder, "benchmark"))
-    return docs.where(F.size(leaks) == 0)
+    return decontaminate.without_leaks(docs, table(spark, folder, "benchmark"))
 
 
 def anonymous_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.llm.common import documents
+from lokerlens.llm.common import documents, stored
 from lokerlens.llm.simhash import shingle_hashes
 
 BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))  # first bit and width
@@ -101,15 +102,16 @@ class ItemIndex:
         return best
 
 
-def leak_column(text: Column, benchmark: DataFrame, shingle: int = 5, least: float = 0.8,
-                items_at_once: int = 5000) -> Column:
-    """The benchmark items found in ``text``: an array of item_id, similarity,
-    first_word and n_words.
+def leak_columns(text: Column, benchmark: DataFrame, shingle: int = 5, least: float = 0.8,
+                 items_at_once: int = 5000) -> list[Column]:
+    """For each block of the benchmark, its items found in ``text``: an array of
+    item_id, similarity, first_word and n_words.
 
     The items are dealt into blocks of about ``items_at_once`` by their id, and
     each block's index is built from a broadcast of that size; a larger
-    benchmark means more blocks. Items without words, null ones included,
-    match nothing.
+    benchmark means more blocks, which are meant to be read in separate passes.
+    Items without words, null ones included, match nothing. Of an item's windows
+    the most similar counts, of equal ones the first.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
     n_blocks = items.count() // items_at_once + 1
@@ -128,12 +130,23 @@ def leak_column(text: Column, benchmark: DataFrame, shingle: int = 5, least: flo
 
         return find
 
-    return F.concat(*(finder(b)(F.coalesce(text, F.lit(""))) for b in range(n_blocks)))
+    return [finder(b)(F.coalesce(text, F.lit(""))) for b in range(n_blocks)]
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id,
     similarity, first_word, n_words. Repeated rows give repeated results; null
-    and empty texts give none."""
-    found = leak_column(F.col("text"), benchmark, **settings)
-    return documents(docs).select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+    and empty texts give none. Each task holds one block of the benchmark."""
+    passes = (documents(docs).select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+              for found in leak_columns(F.col("text"), benchmark, **settings))
+    return reduce(DataFrame.union, passes)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item. What one block of the
+    benchmark leaves is stored before the next one is read."""
+    first, *more = leak_columns(F.col("text"), benchmark, **settings)
+    left = docs.where(F.size(first) == 0)
+    for found in more:
+        left = stored(left).where(F.size(found) == 0)
+    return left

@@ -133,6 +133,33 @@ def test_benchmark_items_with_small_changes(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, "0"), (1, "1")}
 
 
+def test_texts_without_benchmark_items_stay_whole(spark):
+    items = spark.createDataFrame([(i, prose(100 + i, 40)) for i in range(6)] + [(7, None), (8, "")], "item_id long, text string")
+    texts = [f"{prose(i, 30)} {prose(100 + i, 40)}" if i < 6 else prose(i, 200) for i in range(12)] + [None, ""]
+    table = docs(spark, texts).withColumn("item_id", F.lit("own"))
+    for at_once in (2, 5000):
+        left = decontaminate.without_leaks(table, items, items_at_once=at_once).collect()
+        assert {tuple(r) for r in left} == {(i, t, "own") for i, t in enumerate(texts) if i >= 6}
+
+
+def test_changed_items_by_brute_force(spark):
+    """Every window of an item's length is compared with the item."""
+    pick, items = random.Random(12), {i: prose(700 + i, 60).split() for i in range(60)}
+    texts = []
+    for i, words in items.items():
+        at = pick.sample(range(60), i % 4)
+        changed = [f"x{j}" if j in at else w for j, w in enumerate(words)]
+        texts.append([*prose(i, 20).split(), *changed, *prose(i + 100, 20).split()])
+    runs = lambda words: Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+    alike = lambda a, b: (a & b).total() / (a | b).total()
+    expected = {(d, str(i)) for d, t in enumerate(texts) for i, words in items.items()
+                if max(alike(runs(t[k:k + 60]), runs(words)) for k in range(len(t) - 59)) >= 0.8}
+    found = decontaminate.benchmark_leaks(docs(spark, map(" ".join, texts)), spark.createDataFrame(
+        [(i, " ".join(words)) for i, words in items.items()], "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert found <= expected and len(found) >= 0.95 * len(expected) and len(expected) > 20
+
+
 def test_shared_passages(spark):
     shared = prose(50, 120).split()
     changed = shared[:60] + ["other"] + shared[61:]
