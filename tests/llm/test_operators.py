@@ -251,6 +251,18 @@ def test_word_frequencies_by_brute_force(spark):
         assert r.score < 0
 
 
+def test_rare_words_of_every_text_are_counted(spark):
+    texts = spark.range(5000).select(F.concat(F.lit("w"), "id").alias("text")).coalesce(1)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "10000")
+    try:
+        found = classlm.other_words(texts, {classlm.END: 1}, np.array([0, 1]), np.zeros((2, 2)), 3)
+        assert found.agg(F.sum("n"), F.count("*")).first() == (5000, 5000)
+    finally:
+        spark.conf.set(batch, before)
+
+
 def test_rarer_words_join_the_class_of_their_neighbours(spark):
     pick = random.Random(4)
     colours, things = ([f"{kind}{i}" for i in range(150)] for kind in ("colour", "thing"))
