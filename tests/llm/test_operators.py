@@ -251,16 +251,28 @@ def test_word_frequencies_by_brute_force(spark):
         assert r.score < 0
 
 
-def test_rare_words_of_every_text_are_counted(spark):
+@pytest.fixture()
+def large_batches(spark):
+    """Python steps get up to 10,000 rows at once, as in a session without settings."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10000")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_rare_words_of_every_text_are_counted(spark, large_batches):
     texts = spark.range(5000).select(F.concat(F.lit("w"), "id").alias("text")).coalesce(1)
-    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(batch)
-    spark.conf.set(batch, "10000")
-    try:
-        found = classlm.other_words(texts, {classlm.END: 1}, np.array([0, 1]), np.zeros((2, 2)), 3)
-        assert found.agg(F.sum("n"), F.count("*")).first() == (5000, 5000)
-    finally:
-        spark.conf.set(batch, before)
+    found = classlm.other_words(texts, {classlm.END: 1}, np.array([0, 1]), np.zeros((2, 2)), 3)
+    assert found.agg(F.sum("n"), F.count("*")).first() == (5000, 5000)
+
+
+def test_words_of_many_texts_are_known(spark, large_batches):
+    rows = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text")).coalesce(1)
+    found = classlm.class_ngrams(rows, F.lit(False), share=0.01, n_classes=4, rounds=1).collect()
+    assert len(found) == 5000 and {(r.n_tokens, r.n_known, r.train_tokens) for r in found} == {(2, 2, 10_000)}
+    expected = math.log10(2 / 15_002) + math.log10(5001 / 15_002)
+    assert all(r.base_score == pytest.approx(expected) for r in found)
 
 
 def test_rarer_words_join_the_class_of_their_neighbours(spark):
