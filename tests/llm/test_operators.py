@@ -205,7 +205,15 @@ def test_a_span_shared_with_many_texts_is_listed_once(spark):
     assert sides.count() == 10_000
 
 
-def test_identifiers_without_digits(spark):
+def test_passages_are_not_shuffled_to_find_equal_ones(spark):
+    shared = prose(50, 120)
+    found = passages.shared_passages(docs(spark, [f"{prose(1, 80)} {shared}", f"{shared} {prose(2, 30)}"] * 2))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and not re.search(r"hashpartitioning\([^)]*\bwords#", plan)
+    assert {r.doc_id for r in found.collect()} == {0, 1, 2, 3}
+
+
+
     names = [f"{a}.{b}" for a in ("jane", "john", "kim", "lee") for b in ("doe", "roe", "poe", "low", "moe")]
     texts = [f"contact {name}@mail.example today" for name in names]
     texts += [f"WhatsApp +49 30 55501{i:02} today" for i in range(20)]
