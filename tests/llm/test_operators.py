@@ -283,6 +283,14 @@ def test_words_of_many_texts_are_known(spark, large_batches):
     assert all(r.base_score == pytest.approx(expected) for r in found)
 
 
+def test_large_ids_stay_whole_beside_a_null_id(spark):
+    ids = [None, 2 ** 53 + 1, 2 ** 62 + 1, 3]
+    rows = spark.createDataFrame([(i, "one text") for i in ids], "doc_id long, text string")
+    found = classlm.class_ngrams(rows, F.lit(False), n_classes=4, rounds=1)
+    assert found.schema["doc_id"].dataType == rows.schema["doc_id"].dataType
+    assert {r.doc_id for r in found.collect()} == set(ids)
+
+
 def test_rarer_words_join_the_class_of_their_neighbours(spark):
     pick = random.Random(4)
     colours, things = ([f"{kind}{i}" for i in range(150)] for kind in ("colour", "thing"))
