@@ -55,9 +55,10 @@ def proof(license: str, text: str) -> str:
 
 
 def matched_notices(lines: DataFrame, templates: list[tuple[str, str]], alike: float) -> DataFrame:
-    """``line``, ``license`` and ``cosine`` of each line that is like a known text.
+    """``id``, ``license`` and ``cosine`` of each line that is like a known text.
 
-    Terms that all known texts use weigh little, as do those of many different lines.
+    ``lines`` has one ``id`` for each different ``line``. A line can be a whole text, so its terms are counted
+    by id. Terms that all known texts use weigh little, as do those of many different lines.
     """
     # Long texts have more everyday words in common, so they must be more alike.
     known = lines.sparkSession.createDataFrame(
@@ -70,15 +71,16 @@ def matched_notices(lines: DataFrame, templates: list[tuple[str, str]], alike: f
     rare = F.lit(1.0)
     length = lambda df, name: df.groupBy(name).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
     weigh = lambda df: df.join(F.broadcast(weights), "term", "left").withColumn("w", F.col("tf") * F.coalesce("idf", rare))
-    ours, theirs = weigh(vectors(lines, "line")), weigh(theirs)
+    ours, theirs = weigh(vectors(lines, "id")), weigh(theirs)
     theirs = theirs.join(length(theirs, "template").withColumnRenamed("length", "their_length"), "template")
     dots = (ours.join(F.broadcast(theirs.select("term", "template", "their_length", F.col("w").alias("v"))), "term")
-            .groupBy("line", "template").agg((F.sum(F.col("w") * F.col("v")) / F.first("their_length")).alias("dot")))
-    scored = dots.join(length(ours, "line"), "line").withColumn("cosine", F.round(F.col("dot") / F.col("length"), 6))
+            .groupBy("id", "template").agg((F.sum(F.col("w") * F.col("v")) / F.first("their_length")).alias("dot")))
+    scored = dots.join(length(ours, "id"), "id").withColumn("cosine", F.round(F.col("dot") / F.col("length"), 6))
     scored = scored.join(F.broadcast(known.select("template", "license", "proof", "least")), "template").where(
-        F.rlike("line", "proof") & (F.col("cosine") >= F.col("least")))
-    best = scored.groupBy("line").agg(F.max(F.struct("cosine", "license")).alias("best"))
-    return best.select("line", "best.license", "best.cosine")
+        F.col("cosine") >= F.col("least"))
+    best = scored.join(lines, "id").where(F.rlike("line", "proof")).groupBy("id").agg(
+        F.max(F.struct("cosine", "license")).alias("best"))
+    return best.select("id", "best.license", "best.cosine")
 
 
 def file_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, alike: float = 0.6) -> DataFrame:
@@ -94,12 +96,12 @@ def file_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     """
     rows = files.select("doc_id", "path", passages(F.col("text"), F.col("path")).alias("lines"))
     rows = stored(rows.withColumn("key", F.xxhash64("doc_id", "path", "lines")))
-    lines = rows.select("key", F.explode("lines").alias("line")).distinct()
+    lines = rows.select("key", F.explode("lines").alias("line")).withColumn("id", F.md5("line"))
+    different = stored(lines.groupBy("id").agg(F.any_value("line").alias("line")))
     named = F.regexp_extract("line", SPDX, 1)
-    different = lines.select("line").distinct()
     known = matched_notices(different.where(named == ""), templates, alike).union(
-        different.where(named != "").select("line", named, F.lit(1.0)))
-    own = lines.join(known, "line").groupBy("key").agg(F.max(F.struct("cosine", "license")).alias("own"))
+        different.where(named != "").select("id", named, F.lit(1.0)))
+    own = lines.select("key", "id").join(known, "id").groupBy("key").agg(F.max(F.struct("cosine", "license")).alias("own"))
     rows = stored(rows.join(own, "key", "left").select("doc_id", "path", directory(F.col("path")).alias("dir"), "own"))
     granted = rows.where(F.col("path").rlike(LICENCE_FILE)).groupBy(
         F.col("dir").alias("above")).agg(F.max(F.struct("own", "path")).alias("grant"))

@@ -332,3 +332,11 @@ def test_licenses_come_from_the_nearest_directory(spark):
     found = licenses.file_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
     assert {r.doc_id: r.license for r in found} == {
         1: "MIT", 2: "Apache-2.0", 3: "Apache-2.0", 4: "MIT", 5: "CC-BY-NC-4.0", 6: None, 7: None}
+
+
+def test_no_text_is_repeated_for_each_of_its_terms(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "stored", lambda df: df)
+    files = spark.createDataFrame([(1, "LICENSE", f"Released under the MIT License.\n\n{prose(1, 500)}")],
+                                  "doc_id long, path string, text string")
+    plan = licenses.file_licenses(files)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id#" in plan and not re.search(r"hashpartitioning\([^)]*\bline#", plan)
