@@ -9,6 +9,7 @@ from ..operators.clean import clean
 from ..operators.karir import site_postings
 from ..operators.skills import skill_mentions
 from ..schemas import POSTING_FIELDS
+from ..session import small_batches
 from ..sources.sinks import latest_version, new_run_id, write_parquet, write_parquet_tables
 from ..sources.tables import union_tagged
 from ..streaming.landing import committed_parts, landed, process_batch, write_snapshot
@@ -48,7 +49,8 @@ def refresh_reports(spark: SparkSession, fetches: DataFrame, store: str) -> Data
         boards["karir"] = site_postings(fetches).select(
             "fetch_seq", F.col("ordinal").alias("position"), *POSTING_FIELDS)
     run = new_run_id()
-    stored = write_parquet_tables({f"{store}/{name}_postings/{run}": df for name, df in boards.items()})
+    with small_batches(spark):
+        stored = write_parquet_tables({f"{store}/{name}_postings/{run}": df for name, df in boards.items()})
     tagged = union_tagged([(name, stored[f"{store}/{name}_postings/{run}"]) for name in boards])
     # The cleaned table is published last, after its reports: what it holds is complete.
     cleaned = write_parquet(clean(tagged, ids=("fetch_seq", "position")), f"{store}/runs/{run}/cleaned")

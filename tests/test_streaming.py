@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from lokerlens.plans import ingest, reports
 from lokerlens.schemas import POSTINGS_TABLES
+from lokerlens.session import BATCH_ROWS
 from lokerlens.sources.sinks import latest_version
 from lokerlens.sources.tables import read_fetches, read_postings_table
+from lokerlens.streaming import landing
 from lokerlens.streaming.landing import committed_parts, start_landing_stream, write_snapshot
 from lokerlens.streaming.skill_demand import start_skill_demand
 
@@ -85,3 +88,20 @@ def test_landing_stream_resumes_after_restart(spark, sf0001, scratch):
             .unionByName(ingest.linkedin_ingest(spark, sf0001, out_path=f"{scratch}/l")))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_landed_pages_are_parsed_in_small_batches(spark, scratch, monkeypatch):
+    @F.pandas_udf("int")
+    def at_once(rows: pd.Series) -> pd.Series:
+        return pd.Series([len(rows)] * len(rows))
+
+    monkeypatch.setattr(landing, "_extractions", lambda df: {"landed": df.select(at_once("fetch_seq").alias("n"))})
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "10000")
+    try:
+        fetches = spark.range(3000).withColumnRenamed("id", "fetch_seq").coalesce(1)
+        landing.process_batch(fetches, 0, f"{scratch}/store", snapshot_every=None)
+        assert spark.conf.get(BATCH_ROWS) == "10000"
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+    assert spark.read.parquet(f"{scratch}/store/landed").agg(F.max("n"), F.count("*")).first() == (200, 3000)
