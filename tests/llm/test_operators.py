@@ -192,6 +192,14 @@ def test_passages_of_common_sentences(spark):
     assert set(found) == {0, 1} and found[1][0].n_words >= 84
 
 
+def test_passages_whose_parts_stand_in_many_other_texts(spark):
+    shared = prose(60, 60).split()
+    texts = [f"{prose(100 + i, 30)} {' '.join(shared[i % 21:i % 21 + 40])} {prose(200 + i, 30)}" for i in range(84)]
+    texts += [" ".join([prose(1, 40), *shared, prose(2, 40)]), " ".join([prose(3, 20), *shared, prose(4, 50)])]
+    found = {r.doc_id: [tuple(p) for p in r.passages] for r in passages.shared_passages(docs(spark, texts)).collect()}
+    assert found == {84: [(40, 60)], 85: [(20, 60)]}
+
+
 def test_passages_of_one_repeated_word(spark):
     texts = [f"{prose(1, 40)} {'ha ' * 400}", f"{'ha ' * 410} {prose(2, 40)}", prose(3, 90)]
     assert {r.doc_id for r in passages.shared_passages(docs(spark, texts)).collect()} == {0, 1}
